@@ -30,7 +30,7 @@ def numbered(df: DataFrame, keys: Sequence[str], *, time: str, order: Sequence[s
     ``previous`` from the row before), and if asked ``_has_next``."""
     if copy_key:
         df = df.withColumn("_copy_key", F.struct(*copy_key))
-    out = scan(slice_keys(df, keys, time, max_rows), keys, order,
+    out = scan(slice_keys(df, keys, order[0], max_rows), keys, order,
                previous=previous, rank_name="_rank",
                copy_name="_copy" if copy_key else None,
                copy_key="_copy_key" if copy_key else None)

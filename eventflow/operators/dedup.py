@@ -50,7 +50,7 @@ def _with_previous(df: DataFrame, keys: Sequence[str], time: str, order: Sequenc
     """Distinct keyed rows with ``_prev`` (previous row's time and ``extra``) in the key."""
     if copy_key:
         df = df.withColumn("_copy_key", F.struct(*copy_key))
-    sliced = slice_keys(df, keys, time, max_rows)
+    sliced = slice_keys(df, keys, order[0], max_rows)
     out = scan(sliced, keys, order, previous=[time, *extra], rank_name=rank_name,
                copy_name="_copy" if copy_key else None,
                copy_key="_copy_key" if copy_key else None)
