@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventflow.operators.scan import HOT, HOT_KEY_ROWS, SLICE, elapsed, scan, slice_keys
+from eventflow.session import ship_package
 
 
 def micros(seconds: float) -> int:
@@ -211,6 +212,7 @@ def flag_fixed(df: DataFrame, keys: Sequence[str], *, time: str, order: Sequence
     than a TTL - go through the chain, one span per group, streamed in sorted order with
     constant memory.
     """
+    ship_package(df.sparkSession)
     dtype = df.schema[time].dataType
     ttl = micros(ttl_seconds)
     keyed, missing = split_missing_ids(df, id_col, copy_key)

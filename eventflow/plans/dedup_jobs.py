@@ -176,13 +176,13 @@ def click_impression_dedup(spark: SparkSession, folder: str) -> DataFrame:
 FANNED_CTE = """
 t AS (SELECT DISTINCT * FROM ticks),
 f AS (
-  SELECT seq, 0 AS pos, uuid, value, ts, action FROM t
-  UNION ALL SELECT seq, 1 AS pos, uuid, value, ts, 'impression' FROM t)
+  SELECT seq, 0 AS pos, uuid, value, ts, action, ingested_at FROM t
+  UNION ALL SELECT seq, 1 AS pos, uuid, value, ts, 'impression', ingested_at FROM t)
 """
 
 CLICK_IMPRESSION_DEDUP_SQL = f"""
 WITH {FANNED_CTE}
-SELECT * FROM f
+SELECT seq, pos, uuid, value, ts, action FROM f
 QUALIFY uuid IS NULL OR coalesce(
   ts >= lag(ts) OVER (PARTITION BY uuid, action ORDER BY ts, seq, pos) + INTERVAL 60 SECOND, true)
 """
@@ -208,7 +208,7 @@ s AS (
          AS span FROM g)
 SELECT seq, pos, uuid, value, ts, action FROM s
 QUALIFY row_number() OVER (PARTITION BY uuid, span, action ORDER BY ts, seq, pos) = 1
-UNION ALL SELECT * FROM f WHERE uuid IS NULL
+UNION ALL SELECT seq, pos, uuid, value, ts, action FROM f WHERE uuid IS NULL
 """
 
 

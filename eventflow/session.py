@@ -31,3 +31,35 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the work folder for one run of a job."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers.
+
+    Operators that run Python per partition (state functions, Arrow batch functions)
+    refer to code in this package. The package is zipped once per application into the
+    shared work folder and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import os
+    import zipfile
+
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = f"{work_dir(spark)}/pyfiles-{uuid.uuid4().hex[:12]}"
+    if "://" not in target or target.startswith("file:"):
+        local = target.split("file:", 1)[-1]
+        os.makedirs(local, exist_ok=True)
+        archive = os.path.join(local, "eventflow.zip")
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, _, files in os.walk(root):
+                for name in files:
+                    if name.endswith(".py"):
+                        path = os.path.join(folder, name)
+                        zf.write(path, os.path.relpath(path, os.path.dirname(root)))
+        sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

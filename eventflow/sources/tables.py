@@ -60,12 +60,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, path: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a table's files, oldest first, with its fixed schema."""
+    """Streaming read of a table's files, oldest first, with its fixed schema.
+
+    ``path`` is a folder that new files arrive in, or a single file (then its folder is
+    watched for that file name only).
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_file(spark, path):
+        folder, base = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", base).parquet(folder)
     return reader.parquet(path)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def read_ticks(spark: SparkSession, folder: str, name: str = "ticks") -> DataFrame:
     return read_table(spark, folder, name)

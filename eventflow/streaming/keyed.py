@@ -1,0 +1,312 @@
+"""Stateful streaming forms of the keyed rules, on ``applyInPandasWithState``.
+
+Rows are handled as they arrive, like a keyed process function: each micro-batch, every
+key's new rows are sorted by the order columns and run against the key's state, and the
+rows that pass are emitted at once. The state is a few numbers per key (the last time seen,
+the last time passed, the last order position), so a restart from the checkpoint resumes
+exactly where the last committed micro-batch ended.
+
+Replayed copies are recognised by their order position: in arrival order a genuine row
+always comes after every row already seen for its key, so a row at or before the key's
+last position is a copy. Rows without an id are their own key (their row id joins the
+key), so their copies are caught the same way and they never meet other rows.
+
+State of a key is released once its clock has run a TTL past its last row: from then on
+every rule treats the key as new. Release is driven by an event-time watermark on the
+clock column; a copy arriving after its key was released is older than the watermark and
+dropped there, which is what should happen to a copy. Genuine rows on an arrival clock are
+never behind the watermark.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from eventflow.functions.time import micros_since_epoch
+from eventflow.session import ship_package
+
+EVENT_TIME = "_event_time"
+SLIDING, FIXED, SHARED = "sliding", "fixed", "shared"
+
+# How far the watermark trails the newest clock value: rows this much behind are late.
+DEFAULT_DELAY = "2 minutes"
+
+
+def with_event_time(df: DataFrame, time: str, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Add the watermarked event-time column the state timeouts run on.
+
+    Local date-times are mapped to instants by their microseconds since 1970-01-01, which
+    keeps their order whatever the session time zone.
+    """
+    dtype = df.schema[time].dataType
+    if isinstance(dtype, T.TimestampNTZType):
+        et = F.timestamp_micros(micros_since_epoch(F.col(time)))
+    else:
+        et = F.col(time)
+    return df.withColumn(EVENT_TIME, et).withWatermark(EVENT_TIME, delay)
+
+
+def _micros(s: pd.Series) -> np.ndarray:
+    if pd.api.types.is_datetime64_any_dtype(s):
+        if getattr(s.dt, "tz", None) is not None:
+            s = s.dt.tz_convert("UTC").dt.tz_localize(None)
+        return s.astype("datetime64[us]").astype("int64").to_numpy()
+    return s.astype("int64").to_numpy()
+
+
+def _after(pdf: pd.DataFrame, order: Sequence[str], last: list | None) -> pd.DataFrame:
+    """Rows strictly after the position ``last`` (lexicographic over ``order``)."""
+    if last is None:
+        return pdf
+    keep = np.zeros(len(pdf), dtype=bool)
+    tie = np.ones(len(pdf), dtype=bool)
+    for col, bound in zip(order, last):
+        v = pdf[col].to_numpy()
+        keep |= tie & (v > bound)
+        tie &= v == bound
+    return pdf[keep]
+
+
+STATE_SCHEMA = T.StructType([
+    T.StructField("last_order", T.ArrayType(T.LongType())),
+    T.StructField("last_time", T.LongType()),
+    T.StructField("last_passed", T.LongType()),
+    T.StructField("actions", T.ArrayType(T.StringType())),
+    T.StructField("counts", T.ArrayType(T.LongType())),
+])
+
+
+def _order_values(df: DataFrame, order: Sequence[str]) -> list:
+    return [F.col(c).cast("long") if not isinstance(df.schema[c].dataType, T.TimestampNTZType)
+            else micros_since_epoch(F.col(c)) for c in order]
+
+
+def keyed_dedup(df: DataFrame, keys: Sequence[str], *, rule: str, time: str,
+                order: Sequence[str], ttl_seconds: float, id_col: str,
+                row_id: Sequence[str], action: str | None = None,
+                flag: str | None = None, occurrence: str | None = None,
+                out_columns: Sequence[str] | None = None,
+                delay: str = DEFAULT_DELAY, arrival_clock: bool = True) -> DataFrame:
+    """Streaming de-duplication of ``df`` (a streaming DataFrame) by ``rule``.
+
+    - ``sliding``: emit when the key's previous row is a TTL older (or there is none).
+    - ``fixed``: emit when the key's last emitted row is a TTL older.
+    - ``shared``: per id (``keys`` = the id), emit the first row of each ``action`` in the
+      id's activity span; with ``occurrence`` every row is emitted with its number.
+
+    With ``flag``, every row is emitted with a boolean instead of only the passing ones.
+    ``order`` is made of integer or timestamp columns; ``row_id`` makes rows without an id
+    keys of their own.
+
+    With ``arrival_clock`` (the default) ``order`` is the arrival order of each key's rows:
+    state is released by an event-time watermark on ``time`` and a row at or before the
+    key's last position is a replayed copy. Otherwise (a producer clock that can run
+    backwards, so no watermark can be trusted) no row is late and key state is kept
+    without a timeout; a row arriving behind its key's last position is judged against the
+    key's state without moving it back.
+    """
+    ship_package(df.sparkSession)
+    ttl = int(round(ttl_seconds * 1_000_000))
+    out_columns = list(out_columns or [c for c in df.columns])
+    staged = with_event_time(df, time, delay) if arrival_clock else df
+    order_cols = [f"_o{i}" for i in range(len(order))]
+    staged = staged.select("*", *[v.alias(n) for v, n in zip(_order_values(staged, order),
+                                                                 order_cols)])
+    missing = F.col(id_col).isNull()
+    group_cols = [F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
+    group_cols += [F.when(missing, F.struct(*row_id)).alias("_k_row")]
+    staged = staged.select(*group_cols, missing.alias("_no_id"), "*")
+    fields = [staged.schema[c] for c in out_columns]
+    extra = []
+    if flag:
+        extra.append(T.StructField(flag, T.BooleanType()))
+    if occurrence:
+        extra.append(T.StructField(occurrence, T.LongType()))
+    out_schema = T.StructType([T.StructField(f.name, f.dataType) for f in fields] + extra)
+    time_col = time
+
+    def run(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        pdf = pd.concat(list(pdfs), ignore_index=True)
+        if pdf.empty:
+            return
+        pdf = pdf.sort_values(order_cols, kind="mergesort").drop_duplicates(order_cols)
+        st = state.get if state.exists else None
+        last_order = list(st[0]) if st is not None else None
+        last_time = st[1] if st is not None else None
+        last_passed = st[2] if st is not None else None
+        actions = list(st[3]) if st is not None and st[3] is not None else []
+        counts = list(st[4]) if st is not None and st[4] is not None else []
+        behind = None
+        if arrival_clock:
+            pdf = _after(pdf, order_cols, last_order)
+        elif last_order is not None:
+            ahead = _after(pdf, order_cols, last_order)
+            behind = pdf.drop(ahead.index)
+            pdf = ahead
+        if pdf.empty and (behind is None or behind.empty):
+            return
+        if pdf.empty:
+            out = behind[out_columns].copy()
+            bt = _micros(behind[time_col])
+            late_pass = (bt - (last_time if rule != FIXED else last_passed)) >= ttl
+            return (yield from _emit(out, late_pass, flag, occurrence))
+        t = _micros(pdf[time_col])
+        n = len(pdf)
+        passed = np.zeros(n, dtype=bool)
+        numbers = np.ones(n, dtype=np.int64)
+        if bool(pdf["_no_id"].iloc[0]):
+            passed[:] = True
+            last_time = int(t[-1])
+        elif rule == SLIDING:
+            prev = np.concatenate([[last_time if last_time is not None else 0], t[:-1]])
+            first_ok = last_time is None
+            passed = (t - prev) >= ttl
+            if first_ok:
+                passed[0] = True
+            last_time = int(t[-1])
+        elif rule == FIXED:
+            for i in range(n):
+                if last_passed is None or t[i] - last_passed >= ttl:
+                    passed[i] = True
+                    last_passed = int(t[i])
+            last_time = int(t[-1])
+        elif rule == SHARED:
+            acts = pdf[action].tolist()
+            seen = dict(zip(actions, counts))
+            for i in range(n):
+                if last_time is None or t[i] - last_time >= ttl:
+                    seen = {}
+                c = seen.get(acts[i], 0) + 1
+                seen[acts[i]] = c
+                numbers[i] = c
+                passed[i] = c == 1
+                last_time = int(t[i])
+            actions, counts = list(seen.keys()), [int(v) for v in seen.values()]
+        else:
+            raise ValueError(f"unknown rule {rule}")
+        old_time = st[1] if st is not None else None
+        old_passed = st[2] if st is not None else None
+        new_last = [int(v) for v in pdf[order_cols].iloc[-1].tolist()]
+        state.update((new_last, last_time, last_passed, actions, counts))
+        if arrival_clock:
+            timeout_ms = -(-(last_time + ttl) // 1000)
+            state.setTimeoutTimestamp(max(timeout_ms, state.getCurrentWatermarkMs() + 1))
+        out = pdf[out_columns].copy()
+        if occurrence:
+            out[occurrence] = numbers
+        yield from _emit(out, passed, flag, occurrence)
+        if behind is not None and not behind.empty:
+            bt = _micros(behind[time_col])
+            ref = old_passed if rule == FIXED else old_time
+            late_pass = np.ones(len(bt), dtype=bool) if ref is None else (bt - ref) >= ttl
+            yield from _emit(behind[out_columns].copy(), late_pass, flag, occurrence)
+
+    grouped = staged.groupBy(*[f"_k{i}" for i in range(len(keys))], "_k_row")
+    # A processing-time timeout would make every trigger run another batch, so a drain
+    # (available-now) run would never end; without a trusted clock, state stays.
+    timeout = (GroupStateTimeout.EventTimeTimeout if arrival_clock
+               else GroupStateTimeout.NoTimeout)
+    return grouped.applyInPandasWithState(run, out_schema, STATE_SCHEMA, "append", timeout)
+
+
+def _emit(out: pd.DataFrame, passed: np.ndarray, flag: str | None,
+          occurrence: str | None) -> Iterator[pd.DataFrame]:
+    if flag:
+        out[flag] = passed
+    if not flag and not occurrence:
+        out = out[passed]
+    if len(out):
+        yield out
+
+
+PANE_STATE = T.StructType([
+    T.StructField("last_order", T.ArrayType(T.LongType())),
+    T.StructField("pane", T.LongType()),
+    T.StructField("held", T.StringType()),
+])
+
+
+def count_window_pairs(df: DataFrame, keys: Sequence[str], *, order: Sequence[str],
+                       carry: Sequence[str], side: str | None = None) -> DataFrame:
+    """Streaming panes of two rows per key in arrival ``order``.
+
+    Emits one row per full pane: ``pane`` and structs ``first`` / ``second`` of ``carry``.
+    With ``side``, only panes whose two rows differ in ``side`` are emitted (the
+    count-window join). A pane's single first row is held in state across micro-batches
+    and restarts; state is never timed out, as an incomplete pane waits forever.
+    """
+    ship_package(df.sparkSession)
+    order_cols = [f"_o{i}" for i in range(len(order))]
+    staged = df.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "*",
+                       *[v.alias(n) for v, n in zip(_order_values(df, order), order_cols)])
+    carry = list(carry)
+    flat = ([T.StructField(k, df.schema[k].dataType) for k in keys]
+            + [T.StructField("pane", T.LongType())]
+            + [T.StructField(f"_first_{c}", df.schema[c].dataType) for c in carry]
+            + [T.StructField(f"_second_{c}", df.schema[c].dataType) for c in carry])
+    out_schema = T.StructType(flat)
+    key_names = list(keys)
+    times = {c for c in carry
+             if isinstance(df.schema[c].dataType, (T.TimestampNTZType, T.TimestampType))}
+
+    def run(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(pdfs), ignore_index=True)
+        if pdf.empty:
+            return
+        pdf = pdf.sort_values(order_cols, kind="mergesort").drop_duplicates(order_cols)
+        st = state.get if state.exists else None
+        last_order = list(st[0]) if st is not None else None
+        pane = st[1] if st is not None else 0
+        held = json.loads(st[2]) if st is not None and st[2] is not None else None
+        pdf = _after(pdf, order_cols, last_order)
+        if pdf.empty:
+            return
+        rows = []
+        for rec in pdf[carry].to_dict("records"):
+            rec = {k: _plain(v) for k, v in rec.items()}
+            if held is None:
+                held = rec
+                continue
+            if side is None or held[side] != rec[side]:
+                rows.append((pane, held, rec))
+            pane += 1
+            held = None
+        new_last = [int(v) for v in pdf[order_cols].iloc[-1].tolist()]
+        state.update((new_last, pane, json.dumps(held) if held is not None else None))
+        if rows:
+            data = {k: [key[i]] * len(rows) for i, k in enumerate(key_names)}
+            data["pane"] = [r[0] for r in rows]
+            for which, idx in (("_first_", 1), ("_second_", 2)):
+                for c in carry:
+                    vals = [r[idx][c] for r in rows]
+                    data[which + c] = pd.to_datetime(vals, format="ISO8601") if c in times else vals
+            yield pd.DataFrame(data)
+
+    grouped = staged.groupBy(*[f"_k{i}" for i in range(len(keys))])
+    pairs = grouped.applyInPandasWithState(run, out_schema, PANE_STATE, "append",
+                                           GroupStateTimeout.NoTimeout)
+    return pairs.select(*keys, "pane",
+                        F.struct(*[F.col(f"_first_{c}").alias(c) for c in carry]).alias("first"),
+                        F.struct(*[F.col(f"_second_{c}").alias(c) for c in carry]).alias("second"))
+
+
+def _plain(v):
+    """A JSON-safe copy of a pandas cell (timestamps as ISO text)."""
+    if isinstance(v, pd.Timestamp):
+        return v.isoformat()
+    if isinstance(v, np.generic):
+        return v.item()
+    if v is None or v is pd.NaT or (isinstance(v, float) and np.isnan(v)):
+        return None
+    return v
