@@ -265,8 +265,9 @@ def socket_line_word_count_stream(spark: SparkSession, folder: str, source=None,
     lines = stream_table(spark, _source(folder, "lines", source), "lines", max_files)
     words = lines.select(floor_to(F.col("ts"), SECOND).alias("_s"),
                          F.explode(tokens(F.col("value"))).alias("word"))
-    spread = words.select("word", F.timestamp_add(
-        "SECOND", -F.explode(F.sequence(F.lit(0), F.lit(4))), F.col("_s")).alias("window_start"))
+    spread = (words.select("word", "_s", F.explode(F.sequence(F.lit(0), F.lit(4))).alias("_k"))
+              .select("word", F.timestamp_add("SECOND", -F.col("_k"), F.col("_s"))
+                      .alias("window_start")))
     # The window start as an instant carries the watermark, so finished windows are
     # released from state.
     spread = spread.withColumn("_w", F.timestamp_micros(micros_since_epoch(F.col("window_start")))) \
