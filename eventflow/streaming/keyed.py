@@ -62,26 +62,12 @@ def _micros(s: pd.Series) -> np.ndarray:
     return s.astype("int64").to_numpy()
 
 
-def _after(pdf: pd.DataFrame, order: Sequence[str], last: list | None) -> pd.DataFrame:
-    """Rows strictly after the position ``last`` (lexicographic over ``order``)."""
-    if last is None:
-        return pdf
-    keep = np.zeros(len(pdf), dtype=bool)
-    tie = np.ones(len(pdf), dtype=bool)
-    for col, bound in zip(order, last):
-        v = pdf[col].to_numpy()
-        keep |= tie & (v > bound)
-        tie &= v == bound
-    return pdf[keep]
-
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("last_order", T.ArrayType(T.LongType())),
-    T.StructField("last_time", T.LongType()),
-    T.StructField("last_passed", T.LongType()),
-    T.StructField("actions", T.ArrayType(T.StringType())),
-    T.StructField("counts", T.ArrayType(T.LongType())),
-])
+# The state of one bucket of keys: a JSON object from key to its entry
+# [last order position, last time, last passed time, actions, counts].
+STATE_SCHEMA = T.StructType([T.StructField("entries", T.StringType())])
+
+# Keys are grouped into this many buckets; one Python call handles a bucket's keys.
+DEFAULT_BUCKETS = 512
 
 
 def _order_values(df: DataFrame, order: Sequence[str]) -> list:
@@ -89,12 +75,59 @@ def _order_values(df: DataFrame, order: Sequence[str]) -> list:
             else micros_since_epoch(F.col(c)) for c in order]
 
 
+def _run_key(rule: str, ttl: int, t: np.ndarray, acts: list | None, entry: list | None,
+             no_id: bool):
+    """One key's new rows (sorted, after its last position): passed flags, occurrence
+    numbers and the key's new entry."""
+    n = len(t)
+    passed = np.zeros(n, dtype=bool)
+    numbers = np.ones(n, dtype=np.int64)
+    last_time = entry[1] if entry else None
+    last_passed = entry[2] if entry else None
+    seen = dict(zip(entry[3], entry[4])) if entry and entry[3] else {}
+    if no_id:
+        passed[:] = True
+    elif rule == SLIDING:
+        prev = np.concatenate([[last_time if last_time is not None else 0], t[:-1]])
+        passed = (t - prev) >= ttl
+        if last_time is None:
+            passed[0] = True
+    elif rule == FIXED:
+        for i in range(n):
+            if last_passed is None or t[i] - last_passed >= ttl:
+                passed[i] = True
+                last_passed = int(t[i])
+    elif rule == SHARED:
+        for i in range(n):
+            if last_time is None or t[i] - last_time >= ttl:
+                seen = {}
+            c = seen.get(acts[i], 0) + 1
+            seen[acts[i]] = c
+            numbers[i] = c
+            passed[i] = c == 1
+            last_time = int(t[i])
+    else:
+        raise ValueError(f"unknown rule {rule}")
+    last_time = int(t[-1])
+    return passed, numbers, [None, last_time, last_passed, list(seen), list(seen.values())]
+
+
+def _segments(keys: np.ndarray) -> list[tuple[int, int]]:
+    """(start, end) of runs of equal values in a sorted array."""
+    if len(keys) == 0:
+        return []
+    change = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+    bounds = [0, *change.tolist(), len(keys)]
+    return list(zip(bounds[:-1], bounds[1:]))
+
+
 def keyed_dedup(df: DataFrame, keys: Sequence[str], *, rule: str, time: str,
                 order: Sequence[str], ttl_seconds: float, id_col: str,
                 row_id: Sequence[str], action: str | None = None,
                 flag: str | None = None, occurrence: str | None = None,
                 out_columns: Sequence[str] | None = None,
-                delay: str = DEFAULT_DELAY, arrival_clock: bool = True) -> DataFrame:
+                delay: str = DEFAULT_DELAY, arrival_clock: bool = True,
+                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Streaming de-duplication of ``df`` (a streaming DataFrame) by ``rule``.
 
     - ``sliding``: emit when the key's previous row is a TTL older (or there is none).
@@ -106,12 +139,15 @@ def keyed_dedup(df: DataFrame, keys: Sequence[str], *, rule: str, time: str,
     ``order`` is made of integer or timestamp columns; ``row_id`` makes rows without an id
     keys of their own.
 
+    Keys are hashed into ``buckets`` groups, and each group's state maps its keys to their
+    entries, so one Python call per micro-batch serves many keys.
+
     With ``arrival_clock`` (the default) ``order`` is the arrival order of each key's rows:
-    state is released by an event-time watermark on ``time`` and a row at or before the
+    entries are released by an event-time watermark on ``time`` and a row at or before the
     key's last position is a replayed copy. Otherwise (a producer clock that can run
-    backwards, so no watermark can be trusted) no row is late and key state is kept
-    without a timeout; a row arriving behind its key's last position is judged against the
-    key's state without moving it back.
+    backwards, so no watermark can be trusted) no row is late and entries are kept; a row
+    arriving behind its key's last position is judged against the key's entry without
+    moving it back.
     """
     ship_package(df.sparkSession)
     ttl = int(round(ttl_seconds * 1_000_000))
@@ -121,9 +157,10 @@ def keyed_dedup(df: DataFrame, keys: Sequence[str], *, rule: str, time: str,
     staged = staged.select("*", *[v.alias(n) for v, n in zip(_order_values(staged, order),
                                                                  order_cols)])
     missing = F.col(id_col).isNull()
-    group_cols = [F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
-    group_cols += [F.when(missing, F.struct(*row_id)).alias("_k_row")]
-    staged = staged.select(*group_cols, missing.alias("_no_id"), "*")
+    key_json = F.to_json(F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)],
+                                  F.when(missing, F.struct(*row_id)).alias("row")))
+    staged = staged.select(key_json.alias("_key"), missing.alias("_no_id"), "*")
+    staged = staged.withColumn("_bucket", F.pmod(F.xxhash64("_key"), F.lit(buckets)))
     fields = [staged.schema[c] for c in out_columns]
     extra = []
     if flag:
@@ -133,123 +170,96 @@ def keyed_dedup(df: DataFrame, keys: Sequence[str], *, rule: str, time: str,
     out_schema = T.StructType([T.StructField(f.name, f.dataType) for f in fields] + extra)
     time_col = time
 
-    def run(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        if pdf.empty:
-            return
-        pdf = pdf.sort_values(order_cols, kind="mergesort").drop_duplicates(order_cols)
-        st = state.get if state.exists else None
-        last_order = list(st[0]) if st is not None else None
-        last_time = st[1] if st is not None else None
-        last_passed = st[2] if st is not None else None
-        actions = list(st[3]) if st is not None and st[3] is not None else []
-        counts = list(st[4]) if st is not None and st[4] is not None else []
-        behind = None
+    def run(bucket, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        entries = json.loads(state.get[0]) if state.exists else {}
+        watermark_us = state.getCurrentWatermarkMs() * 1000 if arrival_clock else None
+        frames = [p for p in pdfs if not p.empty]
+        outs = []
+        if frames:
+            pdf = pd.concat(frames, ignore_index=True)
+            pdf = pdf.sort_values(["_key", *order_cols], kind="mergesort") \
+                .drop_duplicates(["_key", *order_cols])
+            key_arr = pdf["_key"].to_numpy()
+            orders = pdf[order_cols].to_numpy(dtype=np.int64)
+            times = _micros(pdf[time_col])
+            acts = pdf[action].tolist() if action else None
+            no_id = pdf["_no_id"].to_numpy()
+            passed_all = np.zeros(len(pdf), dtype=bool)
+            numbers_all = np.ones(len(pdf), dtype=np.int64)
+            include = np.ones(len(pdf), dtype=bool)
+            for s, e in _segments(key_arr):
+                k = key_arr[s]
+                entry = entries.get(k)
+                seg = np.arange(s, e)
+                if entry is not None:
+                    last = tuple(entry[0])
+                    after = np.array([tuple(o) > last for o in orders[s:e]], dtype=bool)
+                    behind = seg[~after]
+                    seg = seg[after]
+                    if len(behind):
+                        if arrival_clock:
+                            include[behind] = False
+                        else:
+                            ref = entry[2] if rule == FIXED else entry[1]
+                            passed_all[behind] = (times[behind] - ref) >= ttl
+                if len(seg) == 0:
+                    continue
+                passed, numbers, new_entry = _run_key(
+                    rule, ttl, times[seg], [acts[i] for i in seg] if acts else None, entry,
+                    bool(no_id[s]))
+                passed_all[seg] = passed
+                numbers_all[seg] = numbers
+                new_entry[0] = orders[seg[-1]].tolist()
+                entries[k] = new_entry
+            out = pdf.loc[include, out_columns].copy()
+            if occurrence:
+                out[occurrence] = numbers_all[include]
+            keep = passed_all[include]
+            if flag:
+                out[flag] = keep
+            elif not occurrence:
+                out = out[keep]
+            if len(out):
+                outs.append(out)
         if arrival_clock:
-            pdf = _after(pdf, order_cols, last_order)
-        elif last_order is not None:
-            ahead = _after(pdf, order_cols, last_order)
-            behind = pdf.drop(ahead.index)
-            pdf = ahead
-        if pdf.empty and (behind is None or behind.empty):
-            return
-        if pdf.empty:
-            out = behind[out_columns].copy()
-            bt = _micros(behind[time_col])
-            late_pass = (bt - (last_time if rule != FIXED else last_passed)) >= ttl
-            return (yield from _emit(out, late_pass, flag, occurrence))
-        t = _micros(pdf[time_col])
-        n = len(pdf)
-        passed = np.zeros(n, dtype=bool)
-        numbers = np.ones(n, dtype=np.int64)
-        if bool(pdf["_no_id"].iloc[0]):
-            passed[:] = True
-            last_time = int(t[-1])
-        elif rule == SLIDING:
-            prev = np.concatenate([[last_time if last_time is not None else 0], t[:-1]])
-            first_ok = last_time is None
-            passed = (t - prev) >= ttl
-            if first_ok:
-                passed[0] = True
-            last_time = int(t[-1])
-        elif rule == FIXED:
-            for i in range(n):
-                if last_passed is None or t[i] - last_passed >= ttl:
-                    passed[i] = True
-                    last_passed = int(t[i])
-            last_time = int(t[-1])
-        elif rule == SHARED:
-            acts = pdf[action].tolist()
-            seen = dict(zip(actions, counts))
-            for i in range(n):
-                if last_time is None or t[i] - last_time >= ttl:
-                    seen = {}
-                c = seen.get(acts[i], 0) + 1
-                seen[acts[i]] = c
-                numbers[i] = c
-                passed[i] = c == 1
-                last_time = int(t[i])
-            actions, counts = list(seen.keys()), [int(v) for v in seen.values()]
+            entries = {k: v for k, v in entries.items() if v[1] + ttl > watermark_us}
+        if not entries:
+            if state.exists:
+                state.remove()
         else:
-            raise ValueError(f"unknown rule {rule}")
-        old_time = st[1] if st is not None else None
-        old_passed = st[2] if st is not None else None
-        new_last = [int(v) for v in pdf[order_cols].iloc[-1].tolist()]
-        state.update((new_last, last_time, last_passed, actions, counts))
-        if arrival_clock:
-            timeout_ms = -(-(last_time + ttl) // 1000)
-            state.setTimeoutTimestamp(max(timeout_ms, state.getCurrentWatermarkMs() + 1))
-        out = pdf[out_columns].copy()
-        if occurrence:
-            out[occurrence] = numbers
-        yield from _emit(out, passed, flag, occurrence)
-        if behind is not None and not behind.empty:
-            bt = _micros(behind[time_col])
-            ref = old_passed if rule == FIXED else old_time
-            late_pass = np.ones(len(bt), dtype=bool) if ref is None else (bt - ref) >= ttl
-            yield from _emit(behind[out_columns].copy(), late_pass, flag, occurrence)
-
-    grouped = staged.groupBy(*[f"_k{i}" for i in range(len(keys))], "_k_row")
-    # A processing-time timeout would make every trigger run another batch, so a drain
-    # (available-now) run would never end; without a trusted clock, state stays.
+            state.update((json.dumps(entries),))
+            if arrival_clock:
+                soonest = min(v[1] for v in entries.values()) + ttl
+                state.setTimeoutTimestamp(max(-(-soonest // 1000),
+                                              state.getCurrentWatermarkMs() + 1))
+        yield from outs
+
+    grouped = staged.groupBy("_bucket")
+    # Without a trusted clock there is no timeout: a processing-time timeout would make
+    # every trigger run another batch, so a drain (available-now) run would never end.
     timeout = (GroupStateTimeout.EventTimeTimeout if arrival_clock
                else GroupStateTimeout.NoTimeout)
     return grouped.applyInPandasWithState(run, out_schema, STATE_SCHEMA, "append", timeout)
 
 
-def _emit(out: pd.DataFrame, passed: np.ndarray, flag: str | None,
-          occurrence: str | None) -> Iterator[pd.DataFrame]:
-    if flag:
-        out[flag] = passed
-    if not flag and not occurrence:
-        out = out[passed]
-    if len(out):
-        yield out
-
-
-PANE_STATE = T.StructType([
-    T.StructField("last_order", T.ArrayType(T.LongType())),
-    T.StructField("pane", T.LongType()),
-    T.StructField("held", T.StringType()),
-])
-
-
 def count_window_pairs(df: DataFrame, keys: Sequence[str], *, order: Sequence[str],
-                       carry: Sequence[str], side: str | None = None) -> DataFrame:
+                       carry: Sequence[str], side: str | None = None,
+                       buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Streaming panes of two rows per key in arrival ``order``.
 
     Emits one row per full pane: ``pane`` and structs ``first`` / ``second`` of ``carry``.
     With ``side``, only panes whose two rows differ in ``side`` are emitted (the
     count-window join). A pane's single first row is held in state across micro-batches
-    and restarts; state is never timed out, as an incomplete pane waits forever.
+    and restarts; state is never timed out, as an incomplete pane waits forever. Keys are
+    hashed into ``buckets`` groups whose state maps each key to [last position, next pane
+    number, held row].
     """
     ship_package(df.sparkSession)
     order_cols = [f"_o{i}" for i in range(len(order))]
-    staged = df.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "*",
+    key_json = F.to_json(F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)]))
+    staged = df.select(key_json.alias("_key"), "*",
                        *[v.alias(n) for v, n in zip(_order_values(df, order), order_cols)])
+    staged = staged.withColumn("_bucket", F.pmod(F.xxhash64("_key"), F.lit(buckets)))
     carry = list(carry)
     flat = ([T.StructField(k, df.schema[k].dataType) for k in keys]
             + [T.StructField("pane", T.LongType())]
@@ -260,41 +270,47 @@ def count_window_pairs(df: DataFrame, keys: Sequence[str], *, order: Sequence[st
     times = {c for c in carry
              if isinstance(df.schema[c].dataType, (T.TimestampNTZType, T.TimestampType))}
 
-    def run(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        if pdf.empty:
-            return
-        pdf = pdf.sort_values(order_cols, kind="mergesort").drop_duplicates(order_cols)
-        st = state.get if state.exists else None
-        last_order = list(st[0]) if st is not None else None
-        pane = st[1] if st is not None else 0
-        held = json.loads(st[2]) if st is not None and st[2] is not None else None
-        pdf = _after(pdf, order_cols, last_order)
-        if pdf.empty:
+    def run(bucket, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        frames = [p for p in pdfs if not p.empty]
+        if not frames:
             return
+        entries = json.loads(state.get[0]) if state.exists else {}
+        pdf = pd.concat(frames, ignore_index=True)
+        pdf = pdf.sort_values(["_key", *order_cols], kind="mergesort") \
+            .drop_duplicates(["_key", *order_cols])
+        key_arr = pdf["_key"].to_numpy()
+        orders = pdf[order_cols].to_numpy(dtype=np.int64)
+        records = pdf[carry].to_dict("records")
+        key_values = pdf[key_names].to_dict("records")
         rows = []
-        for rec in pdf[carry].to_dict("records"):
-            rec = {k: _plain(v) for k, v in rec.items()}
-            if held is None:
-                held = rec
-                continue
-            if side is None or held[side] != rec[side]:
-                rows.append((pane, held, rec))
-            pane += 1
-            held = None
-        new_last = [int(v) for v in pdf[order_cols].iloc[-1].tolist()]
-        state.update((new_last, pane, json.dumps(held) if held is not None else None))
+        for s, e in _segments(key_arr):
+            k = key_arr[s]
+            last, pane, held = entries.get(k, (None, 0, None))
+            for i in range(s, e):
+                if last is not None and tuple(orders[i]) <= tuple(last):
+                    continue
+                rec = {c: _plain(v) for c, v in records[i].items()}
+                if held is None:
+                    held = rec
+                else:
+                    if side is None or held[side] != rec[side]:
+                        rows.append((key_values[i], pane, held, rec))
+                    pane += 1
+                    held = None
+                last = orders[i].tolist()
+            entries[k] = (last, pane, held)
+        state.update((json.dumps(entries),))
         if rows:
-            data = {k: [key[i]] * len(rows) for i, k in enumerate(key_names)}
-            data["pane"] = [r[0] for r in rows]
-            for which, idx in (("_first_", 1), ("_second_", 2)):
+            data = {k: [r[0][k] for r in rows] for k in key_names}
+            data["pane"] = [r[1] for r in rows]
+            for which, idx in (("_first_", 2), ("_second_", 3)):
                 for c in carry:
                     vals = [r[idx][c] for r in rows]
                     data[which + c] = pd.to_datetime(vals, format="ISO8601") if c in times else vals
             yield pd.DataFrame(data)
 
-    grouped = staged.groupBy(*[f"_k{i}" for i in range(len(keys))])
-    pairs = grouped.applyInPandasWithState(run, out_schema, PANE_STATE, "append",
+    grouped = staged.groupBy("_bucket")
+    pairs = grouped.applyInPandasWithState(run, out_schema, STATE_SCHEMA, "append",
                                            GroupStateTimeout.NoTimeout)
     return pairs.select(*keys, "pane",
                         F.struct(*[F.col(f"_first_{c}").alias(c) for c in carry]).alias("first"),
