@@ -113,7 +113,9 @@ def scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
         aggs.append(F.max(expr).alias(f"_mx_{name}"))
     if not aggs:
         aggs.append(F.count(F.lit(1)).alias("_cnt_any"))
-    summary = df.where(F.col(HOT)).groupBy(*part).agg(*aggs)
+    # From the windowed rows, so the summary reads the window's shuffle output instead of
+    # planning the input a second time.
+    summary = out.where(F.col(HOT)).groupBy(*part).agg(*aggs)
     ws = Window.partitionBy(*keys).orderBy(SLICE)
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
     carry = []
