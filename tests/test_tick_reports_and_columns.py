@@ -47,6 +47,8 @@ def test_watermark_blocks_agree(spark, sf001):
 def test_strict_codes_fail_on_unknown_action(spark, sf001):
     with pytest.raises((PySparkException, Py4JJavaError)):
         c.action_code_strict(spark, sf001).collect()
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        c.action_code_strict(spark, sf001).count()
 
 
 def test_strict_codes_on_known_actions(spark, tmp_path):
