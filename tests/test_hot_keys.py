@@ -46,3 +46,69 @@ CASES = [
 def test_sliced_keys_match(spark, request, table_set, job, sql):
     folder = request.getfixturevalue(table_set)
     check_against_sql(job(spark, folder), folder, sql)
+
+
+def _sliced_panes(spark, folder):
+    from pyspark.sql import functions as F
+    from eventflow.operators.count_windows import panes
+    ticks = read_ticks(spark, folder)
+    keyed = panes(ticks.where(F.col("uuid").isNotNull()), ["uuid"], time="ts",
+                  order=["ts", "seq"], copy_key=["seq"], max_rows=SMALL)
+    missing = (ticks.where(F.col("uuid").isNull()).dropDuplicates(["seq"])
+               .withColumn("pane", F.lit(None).cast("bigint")).withColumn("full", F.lit(False)))
+    cols = ["seq", "uuid", "ts", "pane", "full"]
+    return keyed.select(*cols).unionByName(missing.select(*cols))
+
+
+def _sliced_join(spark, folder):
+    from pyspark.sql import functions as F
+    from eventflow.operators.count_windows import count_window_join, tag_sides
+    both = tag_sides(read_ticks(spark, folder, "left_ticks"), read_ticks(spark, folder, "right_ticks"))
+    j = count_window_join(both, ["value"], time="ts", order=["ts", "side", "seq"],
+                          carry=["side", "seq", "producer", "uuid", "ts", "action", "value"],
+                          copy_key=["side", "seq"], max_rows=SMALL)
+    return j.select(F.col("left.seq").alias("left_seq"), F.col("right.seq").alias("right_seq"),
+                    F.col("left.producer").alias("producer"), F.col("left.uuid").alias("uuid"),
+                    F.col("left.ts").alias("ts"), F.col("left.action").alias("action"),
+                    (F.col("left.value").cast("bigint") + F.col("right.value")).alias("value"))
+
+
+def _sliced_losses(spark, folder):
+    from eventflow.operators.count_windows import join_accounting, tag_sides
+    both = tag_sides(read_ticks(spark, folder, "left_ticks"), read_ticks(spark, folder, "right_ticks"))
+    return join_accounting(both, ["value"], time="ts", order=["ts", "side", "seq"],
+                           copy_key=["side", "seq"], max_rows=SMALL).select(
+        "value", "left_rows", "right_rows", "matched_panes", "lost_left", "lost_right", "buffered")
+
+
+def _sliced_audit(spark, folder):
+    from pyspark.sql import functions as F
+    from eventflow.operators.scan import scan, slice_keys
+    from eventflow.sources.tables import read_table
+    m = read_table(spark, folder, "messages").select("topic", "partition", "offset", "value",
+                                                       "timestamp")
+    keys = ["topic", "partition"]
+    prev = scan(slice_keys(m, keys, "offset", SMALL), keys, ["offset"], previous=["timestamp"])
+    return prev.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("records"), F.min("offset").alias("min_offset"),
+        F.max("offset").alias("max_offset")).select(
+        *keys, "records", "min_offset", "max_offset",
+        (F.col("max_offset") - F.col("min_offset") + 1 - F.col("records")).alias("missing_offsets"),
+        F.lit(0).cast("bigint").alias("null_values"), F.lit(0).cast("bigint").alias("empty_values"),
+        F.lit(0).cast("bigint").alias("backward_timestamps")).drop(
+        "null_values", "empty_values", "backward_timestamps").join(
+        prev.groupBy(*keys).agg(
+            F.count_if(F.col("value").isNull()).cast("bigint").alias("null_values"),
+            F.count_if(F.length("value") == 0).cast("bigint").alias("empty_values"),
+            F.count_if(F.col("timestamp") < F.col("_prev")["timestamp"]).cast("bigint")
+            .alias("backward_timestamps")), keys)
+
+
+def test_sliced_count_windows(spark, sf001, odd):
+    from eventflow.plans import count_window_jobs as cw
+    from eventflow.plans import record_jobs as rj
+    for folder in (sf001, odd):
+        check_against_sql(_sliced_panes(spark, folder), folder, cw.TICK_COUNT_PANES_SQL)
+        check_against_sql(_sliced_join(spark, folder), folder, cw.VALUE_COUNT_WINDOW_JOIN_SQL)
+        check_against_sql(_sliced_losses(spark, folder), folder, cw.COUNT_WINDOW_JOIN_LOSSES_SQL)
+        check_against_sql(_sliced_audit(spark, folder), folder, rj.KAFKA_OFFSET_AUDIT_SQL)
