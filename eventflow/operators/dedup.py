@@ -201,9 +201,12 @@ def _chain(time: str, keys: Sequence[str], ttl: int):
 
 def flag_fixed(df: DataFrame, keys: Sequence[str], *, time: str, order: Sequence[str],
                ttl_seconds: float, id_col: str, copy_key: Sequence[str] | None = None,
-               flag: str = "kept", max_rows: int = HOT_KEY_ROWS) -> DataFrame:
+               flag: str = "kept", sliding_flag: str | None = None,
+               max_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Every distinct row with ``flag``: true if the last *passed* row of its key lies at
-    least a TTL earlier (or there is none). Dropped rows do not restart the wait.
+    least a TTL earlier (or there is none). Dropped rows do not restart the wait. With
+    ``sliding_flag``, the same pass also returns the sliding rule's flag, which is where
+    the fixed rule's chains restart.
 
     The rule is a recurrence, so no window frame expresses it. It is cut where it can be:
     a row a full TTL after its key's previous row always passes and restarts the chain, so
@@ -229,5 +232,11 @@ def flag_fixed(df: DataFrame, keys: Sequence[str], *, time: str, order: Sequence
                .sortWithinPartitions(*keys, "_span", *order)
                .mapInArrow(_chain(time, keys, ttl), schema)
                .withColumnRenamed("_passed", flag))
-    out = decided.unionByName(chained).drop("_start", "_span")
-    return out.unionByName(missing.withColumn(flag, F.lit(True)))
+    out = decided.unionByName(chained).drop("_span")
+    missing = missing.withColumn(flag, F.lit(True))
+    if sliding_flag:
+        out = out.withColumnRenamed("_start", sliding_flag)
+        missing = missing.withColumn(sliding_flag, F.lit(True))
+    else:
+        out = out.drop("_start")
+    return out.unionByName(missing)

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow.functions.time import HOUR, MINUTE, floor_to
-from eventflow.operators.dedup import flag_gaps, split_missing_ids
+from eventflow.operators.dedup import flag_fixed, flag_gaps, split_missing_ids
 from eventflow.plans.dedup_jobs import (
     CLICK_IMPRESSION_DEDUP_SQL, EVENT_ORDER, FIXED_TTL_DEDUP_SQL, SHARED_TTL_DEDUP_SQL,
-    SLIDING_TTL_DEDUP_SQL, click_impression_dedup, fixed_ticks, shared_ticks, sliding_ticks,
+    SLIDING_TTL_DEDUP_SQL, TTL_SECONDS, click_impression_dedup, shared_ticks, sliding_ticks,
 )
 from eventflow.sources.tables import read_ticks
 
@@ -29,18 +29,23 @@ def _ratio(num: Column, den: Column) -> Column:
 def dedup_drop_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows in, kept and dropped per action under each expiry rule."""
     ticks = read_ticks(spark, folder).select("seq", "uuid", "action", "ts")
-    flagged = {
-        "sliding": sliding_ticks(ticks),
-        "shared": shared_ticks(ticks),
-        "fixed": fixed_ticks(ticks),
-    }
-    union = None
-    for rule in RULES:
-        part = flagged[rule].select(F.lit(rule).alias("rule"), "action", "kept")
-        union = part if union is None else union.unionByName(part)
-    agg = union.groupBy("rule", "action").agg(
+    # One keyed pass gives both the fixed and the sliding flags (the sliding rule's kept
+    # rows are where the fixed rule's chains restart); the shared rule keys by uuid.
+    both = flag_fixed(ticks, ["uuid", "action"], time="ts", order=EVENT_ORDER,
+                      ttl_seconds=TTL_SECONDS, id_col="uuid", copy_key=["seq"], flag="fixed",
+                      sliding_flag="sliding")
+    per_action = both.groupBy("action").agg(
+        F.count(F.lit(1)).alias("rows_in"),
+        F.count_if("sliding").cast("bigint").alias("sliding"),
+        F.count_if("fixed").cast("bigint").alias("fixed"))
+    by_rule = per_action.selectExpr(
+        "action", "rows_in", "stack(2, 'sliding', sliding, 'fixed', fixed) AS (rule, rows_kept)")
+    shared = (shared_ticks(ticks).groupBy("action").agg(
         F.count(F.lit(1)).alias("rows_in"), F.count_if("kept").cast("bigint").alias("rows_kept"))
-    return agg.withColumn("rows_dropped", F.col("rows_in") - F.col("rows_kept"))
+        .withColumn("rule", F.lit("shared")))
+    agg = by_rule.unionByName(shared)
+    return agg.select("rule", "action", "rows_in", "rows_kept",
+                      (F.col("rows_in") - F.col("rows_kept")).alias("rows_dropped"))
 
 
 def ttl_sweep_kept_rows(spark: SparkSession, folder: str) -> DataFrame:
