@@ -11,6 +11,10 @@ each of them into time slices of about ``max_rows`` rows. ``scan`` then runs the
 per ``(key, slice)`` and repairs the first rows of each slice from a per-slice summary of
 the earlier slices of the same key. The repair join is on the window's own partitioning
 columns, so the big side is not shuffled a second time.
+
+Both small tables are bounded by construction: the hot-key list has at most
+``rows / max_rows`` entries, and the slice summary has one row per slice of a hot key, at
+most ``2 * rows / max_rows`` in all (ordinary keys contribute nothing to it).
 """
 
 from __future__ import annotations
