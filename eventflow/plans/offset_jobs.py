@@ -1,0 +1,86 @@
+"""Consuming broker records from a consumer group's committed offsets.
+
+A group's committed offsets are kept as a small table (one row per topic partition: the
+next offset to read), appended as a new commit after every run whose output is written,
+the way a consumer commits offsets once a checkpoint completes. A run reads the records at
+or after the committed offsets, optionally at most ``max_offsets`` past them per
+partition (a poll size), writes them out, then commits. A crash between the write and the
+commit makes the next run read those records again: delivery is at least once, as with a
+consumer that commits after processing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventflow.functions.records import decode_utf8
+from eventflow.session import run_dir
+from eventflow.sources.tables import read_table
+
+PARTITION = ["topic", "partition"]
+OFFSETS_SCHEMA = "topic string, partition int, next_offset bigint"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _commit_numbers(spark: SparkSession, group_dir: str) -> list[int]:
+    root, fs = _fs(spark, group_dir)
+    if not fs.exists(root):
+        return []
+    return sorted(int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(root)
+                  if s.getPath().getName().startswith("commit=")
+                  and fs.exists(_fs(spark, f"{s.getPath().toString()}/_SUCCESS")[0]))
+
+
+def committed_offsets(spark: SparkSession, store: str, group: str) -> DataFrame:
+    """The group's latest committed offsets (empty before the first commit)."""
+    numbers = _commit_numbers(spark, f"{store}/group={group}")
+    if not numbers:
+        return spark.createDataFrame([], OFFSETS_SCHEMA)
+    return spark.read.schema(OFFSETS_SCHEMA).parquet(f"{store}/group={group}/commit={numbers[-1]}")
+
+
+def consume(records: DataFrame, store: str, group: str, out: str,
+            max_offsets: int | None = None) -> int:
+    """One consumer run: records from the committed offsets on, decoded, written to
+    ``out``; then the new offsets are committed. Returns the number of records read."""
+    spark = records.sparkSession
+    committed = committed_offsets(spark, store, group)
+    # One row per topic partition: small by construction.
+    start = F.coalesce(F.col("next_offset"), F.lit(0))
+    todo = records.join(F.broadcast(committed), PARTITION, "left").where(F.col("offset") >= start)
+    if max_offsets is not None:
+        todo = todo.where(F.col("offset") < start + max_offsets)
+    todo = todo.select("topic", "partition", "offset", decode_utf8(F.col("value")).alias("text"))
+    numbers = _commit_numbers(spark, f"{store}/group={group}")
+    number = (numbers[-1] + 1) if numbers else 1
+    batch_dir = f"{out}/commit={number}"
+    todo.write.parquet(batch_dir)
+    written = spark.read.parquet(batch_dir)
+    progressed = written.groupBy(*PARTITION).agg((F.max("offset") + 1).alias("next_offset"))
+    new_offsets = (committed.join(progressed.withColumnRenamed("next_offset", "_new"),
+                                  PARTITION, "full")
+                   .select(*PARTITION, F.coalesce("_new", "next_offset").alias("next_offset")))
+    new_offsets.write.parquet(f"{store}/group={group}/commit={number}")
+    return written.count()
+
+
+def consumed(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(f"{out}/commit=*")
+
+
+def consumer_group_offset_resume(spark: SparkSession, folder: str, group: str = "eventflow",
+                                 poll_offsets: int = 1000) -> DataFrame:
+    """Two consumer runs of one group over the broker records: the first reads at most
+    ``poll_offsets`` offsets per partition and commits, the second starts from the
+    committed offsets and reads the rest. Returns everything consumed (each record once)."""
+    base = run_dir(spark, "consumer_group_offset_resume")
+    records = read_table(spark, folder, "messages")
+    consume(records, f"{base}/offsets", group, f"{base}/out", max_offsets=poll_offsets)
+    consume(records, f"{base}/offsets", group, f"{base}/out")
+    return consumed(spark, f"{base}/out")

@@ -1,0 +1,39 @@
+"""Consuming from committed offsets: runs resume where the last commit ended."""
+
+from eventflow.plans import offset_jobs as oj
+from eventflow.sources.tables import read_table
+from tests.conftest import duck
+
+
+def test_runs_resume_from_commits(spark, sf001, tmp_path):
+    records = read_table(spark, sf001, "messages")
+    store, out = str(tmp_path / "offsets"), str(tmp_path / "out")
+    first = oj.consume(records, store, "g", out, max_offsets=100)
+    second = oj.consume(records, store, "g", out, max_offsets=100)
+    rest = oj.consume(records, store, "g", out)
+    again = oj.consume(records, store, "g", out)
+    total = duck(sf001).execute("SELECT count(*) FROM messages").fetchone()[0]
+    assert first > 0 and second > 0 and again == 0
+    assert first + second + rest == total
+    got = oj.consumed(spark, out)
+    assert got.count() == total
+    assert got.select("topic", "partition", "offset").distinct().count() == total
+    ends = {(r.topic, r.partition): r.next_offset
+            for r in oj.committed_offsets(spark, store, "g").collect()}
+    expected = {(t, p): m + 1 for t, p, m in duck(sf001).execute(
+        'SELECT topic, "partition", max("offset") FROM messages GROUP BY ALL').fetchall()}
+    assert ends == expected
+
+
+def test_other_group_starts_at_the_beginning(spark, sf001, tmp_path):
+    records = read_table(spark, sf001, "messages")
+    store = str(tmp_path / "offsets")
+    oj.consume(records, store, "a", str(tmp_path / "out_a"))
+    assert oj.consume(records, store, "b", str(tmp_path / "out_b"), max_offsets=10) > 0
+
+
+def test_registered_job_reads_everything_once(spark, sf001):
+    got = oj.consumer_group_offset_resume(spark, sf001)
+    total = duck(sf001).execute("SELECT count(*) FROM messages").fetchone()[0]
+    assert got.count() == total
+    assert got.select("topic", "partition", "offset").distinct().count() == total
