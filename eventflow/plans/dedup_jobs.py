@@ -217,7 +217,3 @@ def dedup_sliding_only(spark: SparkSession, folder: str, ttl: float) -> DataFram
     return sliding_ttl_dedup(read_ticks(spark, folder), ["uuid", "action"], time="ts",
                              order=EVENT_ORDER, ttl_seconds=ttl, id_col="uuid",
                              copy_key=COPY_KEY)
-
-
-def passes(df: DataFrame) -> DataFrame:
-    return df.where(F.col("kept"))

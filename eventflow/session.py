@@ -40,8 +40,10 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers.
 
     Operators that run Python per partition (state functions, Arrow batch functions)
-    refer to code in this package. The package is zipped once per application into the
-    shared work folder and added with ``addPyFile``.
+    refer to code in this package. When the work folder is on the local file system (a
+    local session), the package is zipped into it once per application and added with
+    ``addPyFile``. On a cluster the package is expected on the executors already, installed
+    or passed with ``--py-files``, as any job's code is.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
