@@ -9,7 +9,6 @@ result in plain window functions, as a check of the distributed plan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventflow.functions.ticks import fan_out
 from eventflow.operators.dedup import (

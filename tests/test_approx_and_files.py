@@ -1,7 +1,6 @@
 """Approximate jobs within their stated error, and file sinks read back exactly."""
 
 import json
-import math
 import datetime as dt
 
 import pytest
