@@ -96,3 +96,29 @@ def test_tick_ingest_matches_backfill(spark, sf001, tmp_path):
     assert sorted(streamed.collect()) == sorted(batch.collect())
     quarantine = spark.read.parquet(str(tmp_path / "run" / "quarantine"))
     assert quarantine.count() == rj.kafka_tick_rejects(spark, sf001).count()
+
+
+def split_in_arrival_order(src: str, dest: str, parts: int) -> str:
+    """The rows sorted by seq (arrival order, copies next to their original), then split."""
+    import pyarrow.compute as pc
+    os.makedirs(dest)
+    table = pq.read_table(src)
+    table = table.take(pc.sort_indices(table, sort_keys=[("seq", "ascending")]))
+    step = -(-table.num_rows // parts)
+    for i in range(parts):
+        path = os.path.join(dest, f"part-{i:05d}.parquet")
+        pq.write_table(table.slice(i * step, step), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    return dest
+
+
+ODD_CASES = [TICK_CASES[0], TICK_CASES[2], TICK_CASES[4], TICK_CASES[6]]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_odd_rows_in_arrival_order_with_restart(spark, odd, tmp_path, job, sql):
+    source = split_in_arrival_order(os.path.join(odd, "ticks.parquet"), str(tmp_path / "in"), 4)
+    out = str(tmp_path / "run")
+    job(spark, odd, source=source, out_dir=out, max_files=1, stop_after_batches=1)
+    result = job(spark, odd, source=source, out_dir=out, max_files=1)
+    compare(result, odd, sql)
