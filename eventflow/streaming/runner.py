@@ -75,10 +75,10 @@ class StopRequest:
                 pass
 
             def onQueryProgress(self, event):
+                # Each progress event reports one completed micro-batch.
                 if event.progress.id != target:
                     return
-                if event.progress.numInputRows or event.progress.batchId >= 0:
-                    stop.batches_seen += 1
+                stop.batches_seen += 1
                 if after_batches is not None and stop.batches_seen >= after_batches:
                     stop.request()
 
