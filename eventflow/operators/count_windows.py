@@ -18,14 +18,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventflow.operators.scan import HOT, HOT_KEY_ROWS, SLICE, scan, slice_keys
+from eventflow.operators.scan import HOT, SLICE, scan, slice_keys
 
 LEFT, RIGHT = 0, 1
 
 
 def numbered(df: DataFrame, keys: Sequence[str], *, time: str, order: Sequence[str],
              copy_key: Sequence[str] | None = None, previous: Sequence[str] = (),
-             with_next: bool = False, max_rows: int = HOT_KEY_ROWS) -> DataFrame:
+             with_next: bool = False, max_rows: int | None = None) -> DataFrame:
     """Distinct rows with ``_rank`` (0-based row number in the key), ``_prev`` (struct of
     ``previous`` from the row before), and if asked ``_has_next``."""
     if copy_key:
@@ -42,7 +42,7 @@ def numbered(df: DataFrame, keys: Sequence[str], *, time: str, order: Sequence[s
 
 
 def panes(df: DataFrame, keys: Sequence[str], *, time: str, order: Sequence[str], n: int = 2,
-          copy_key: Sequence[str] | None = None, max_rows: int = HOT_KEY_ROWS) -> DataFrame:
+          copy_key: Sequence[str] | None = None, max_rows: int | None = None) -> DataFrame:
     """Distinct rows with ``pane`` (0-based) and ``full`` (the pane holds ``n`` rows)."""
     if n < 1:
         raise ValueError("n must be positive")
@@ -65,7 +65,7 @@ def panes(df: DataFrame, keys: Sequence[str], *, time: str, order: Sequence[str]
 
 def pairs(df: DataFrame, keys: Sequence[str], *, time: str, order: Sequence[str],
           carry: Sequence[str], copy_key: Sequence[str] | None = None,
-          max_rows: int = HOT_KEY_ROWS) -> DataFrame:
+          max_rows: int | None = None) -> DataFrame:
     """Full panes of two rows, one row per pane: ``first`` (struct of ``carry`` from the
     pane's first row), ``second`` (the same from its second row) and ``pane``."""
     out = numbered(df, keys, time=time, order=order, copy_key=copy_key, previous=carry,
@@ -85,7 +85,7 @@ def tag_sides(left: DataFrame, right: DataFrame, side: str = "side") -> DataFram
 def count_window_join(both: DataFrame, keys: Sequence[str], *, time: str,
                       order: Sequence[str], carry: Sequence[str], side: str = "side",
                       copy_key: Sequence[str] | None = None,
-                      max_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                      max_rows: int | None = None) -> DataFrame:
     """Count-window join with panes of two: one row per full pane holding one row of each
     side, with structs ``left`` and ``right`` of ``carry`` (which should include ``side``)."""
     carry = list(dict.fromkeys([side, *carry]))
@@ -102,7 +102,7 @@ def count_window_join(both: DataFrame, keys: Sequence[str], *, time: str,
 def join_accounting(both: DataFrame, keys: Sequence[str], *, time: str,
                     order: Sequence[str], side: str = "side",
                     copy_key: Sequence[str] | None = None,
-                    max_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                    max_rows: int | None = None) -> DataFrame:
     """Per key of the count-window join: rows per side, matched panes, rows lost in
     one-sided panes and the row left waiting (panes of two)."""
     out = numbered(both, keys, time=time, order=order, copy_key=copy_key, previous=[side],

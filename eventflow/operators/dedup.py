@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventflow.operators.scan import HOT, HOT_KEY_ROWS, SLICE, elapsed, scan, slice_keys
+from eventflow.operators.scan import HOT, SLICE, elapsed, scan, slice_keys
 from eventflow.session import ship_package
 
 
@@ -75,7 +75,7 @@ def gap_at_least(prev_time: Column, time: Column, ttl_seconds: float | None,
 
 def flag_sliding(df: DataFrame, keys: Sequence[str], *, time: str, order: Sequence[str],
                  ttl_seconds: float | None, id_col: str, copy_key: Sequence[str] | None = None,
-                 flag: str = "kept", max_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                 flag: str = "kept", max_rows: int | None = None) -> DataFrame:
     """Every distinct row with ``flag``: true if the previous row of its key, kept or not,
     lies at least ``ttl_seconds`` earlier on ``time`` (or there is none)."""
     dtype = df.schema[time].dataType
@@ -89,7 +89,7 @@ def flag_sliding(df: DataFrame, keys: Sequence[str], *, time: str, order: Sequen
 
 def flag_gaps(df: DataFrame, keys: Sequence[str], *, time: str, order: Sequence[str],
               id_col: str, copy_key: Sequence[str] | None = None,
-              max_rows: int = HOT_KEY_ROWS) -> DataFrame:
+              max_rows: int | None = None) -> DataFrame:
     """Distinct rows with a non-null id and ``gap_us``: microseconds since the previous row of
     the key (null for the key's first row)."""
     keyed = df.where(F.col(id_col).isNotNull())
@@ -122,7 +122,7 @@ def first_per_key(df: DataFrame, keys: Sequence[str], *, order: Sequence[str],
 def flag_spans(df: DataFrame, *, id_col: str, action: str, time: str, order: Sequence[str],
                ttl_seconds: float, copy_key: Sequence[str] | None = None,
                occurrence: str | None = None, flag: str = "kept",
-               max_rows: int = HOT_KEY_ROWS) -> DataFrame:
+               max_rows: int | None = None) -> DataFrame:
     """The shared-clock rule. Every distinct row with ``flag`` (first row of its action in its
     id's activity span) and, if asked, ``occurrence`` (1-based number of the row among its
     span's rows with the same action).
@@ -202,7 +202,7 @@ def _chain(time: str, keys: Sequence[str], ttl: int):
 def flag_fixed(df: DataFrame, keys: Sequence[str], *, time: str, order: Sequence[str],
                ttl_seconds: float, id_col: str, copy_key: Sequence[str] | None = None,
                flag: str = "kept", sliding_flag: str | None = None,
-               max_rows: int = HOT_KEY_ROWS) -> DataFrame:
+               max_rows: int | None = None) -> DataFrame:
     """Every distinct row with ``flag``: true if the last *passed* row of its key lies at
     least a TTL earlier (or there is none). Dropped rows do not restart the wait. With
     ``sliding_flag``, the same pass also returns the sliding rule's flag, which is where

@@ -25,8 +25,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Rows per (key, slice) window partition above which a key is cut into time slices.
+# Rows per (key, slice) window partition above which a key is cut into time slices; the
+# session setting below overrides it, and a ``max_rows`` argument overrides both.
 HOT_KEY_ROWS = 1_000_000
+HOT_KEY_ROWS_CONF = "eventflow.hotKeyRows"
 
 SLICE = "_slice"
 HOT = "_hot"
@@ -44,12 +46,14 @@ def elapsed(start: Column, end: Column, dtype: T.DataType) -> Column:
 
 
 def slice_keys(df: DataFrame, keys: Sequence[str], time: str,
-               max_rows: int = HOT_KEY_ROWS) -> DataFrame:
+               max_rows: int | None = None) -> DataFrame:
     """Add ``_slice`` (0 for ordinary keys) and ``_hot`` (key was cut into slices).
 
     A hot key's time range is cut into ``ceil(rows / max_rows)`` equal slices. Rows with
     equal ``time`` always share a slice, so replayed copies stay next to each other.
     """
+    if max_rows is None:
+        max_rows = int(df.sparkSession.conf.get(HOT_KEY_ROWS_CONF, str(HOT_KEY_ROWS)))
     dtype = df.schema[time].dataType
     stats = (df.groupBy(*keys)
              .agg(F.count(F.lit(1)).alias("_n"), F.min(time).alias("_t0"),

@@ -14,7 +14,6 @@ from eventflow.functions.ticks import fan_out
 from eventflow.operators.dedup import (
     first_per_key, flag_fixed, flag_sliding, flag_spans, sliding_ttl_dedup,
 )
-from eventflow.operators.scan import HOT_KEY_ROWS
 from eventflow.sources.tables import TICK_COLUMNS, read_ticks
 
 TTL_SECONDS = 60
@@ -24,14 +23,14 @@ COPY_KEY = ["seq"]
 
 
 def sliding_ticks(ticks: DataFrame, keys=("uuid", "action"), ttl=TTL_SECONDS, flag="kept",
-                  time="ts", order=EVENT_ORDER, max_rows=HOT_KEY_ROWS) -> DataFrame:
+                  time="ts", order=EVENT_ORDER, max_rows=None) -> DataFrame:
     """Every distinct tick flagged by the sliding rule on ``keys``."""
     return flag_sliding(ticks, list(keys), time=time, order=list(order), ttl_seconds=ttl,
                         id_col="uuid", copy_key=COPY_KEY, flag=flag, max_rows=max_rows)
 
 
 def shared_ticks(ticks: DataFrame, ttl=TTL_SECONDS, flag="kept", occurrence=None,
-                 time="ts", order=EVENT_ORDER, max_rows=HOT_KEY_ROWS) -> DataFrame:
+                 time="ts", order=EVENT_ORDER, max_rows=None) -> DataFrame:
     """Every distinct tick flagged by the shared-clock rule per uuid."""
     return flag_spans(ticks, id_col="uuid", action="action", time=time, order=list(order),
                       ttl_seconds=ttl, copy_key=COPY_KEY, occurrence=occurrence, flag=flag,
@@ -39,7 +38,7 @@ def shared_ticks(ticks: DataFrame, ttl=TTL_SECONDS, flag="kept", occurrence=None
 
 
 def fixed_ticks(ticks: DataFrame, keys=("uuid", "action"), ttl=TTL_SECONDS, flag="kept",
-                time="ts", order=EVENT_ORDER, max_rows=HOT_KEY_ROWS) -> DataFrame:
+                time="ts", order=EVENT_ORDER, max_rows=None) -> DataFrame:
     """Every distinct tick flagged by the fixed-wait rule on ``keys``."""
     return flag_fixed(ticks, list(keys), time=time, order=list(order), ttl_seconds=ttl,
                       id_col="uuid", copy_key=COPY_KEY, flag=flag, max_rows=max_rows)

@@ -112,3 +112,15 @@ def test_sliced_count_windows(spark, sf001, odd):
         check_against_sql(_sliced_join(spark, folder), folder, cw.VALUE_COUNT_WINDOW_JOIN_SQL)
         check_against_sql(_sliced_losses(spark, folder), folder, cw.COUNT_WINDOW_JOIN_LOSSES_SQL)
         check_against_sql(_sliced_audit(spark, folder), folder, rj.KAFKA_OFFSET_AUDIT_SQL)
+
+
+def test_threshold_from_session_setting(spark, sf001):
+    """The session setting slices keys the same way an explicit argument does."""
+    spark.conf.set("eventflow.hotKeyRows", str(SMALL))
+    try:
+        check_against_sql(d.ticks_sliding_ttl_dedup(spark, sf001), sf001, d.SLIDING_TTL_DEDUP_SQL)
+        from eventflow.operators.scan import slice_keys
+        sliced = slice_keys(read_ticks(spark, sf001).where("uuid IS NOT NULL"), ["uuid"], "ts")
+        assert sliced.where("_hot").count() > 0
+    finally:
+        spark.conf.unset("eventflow.hotKeyRows")
