@@ -36,7 +36,7 @@ DRAWS = 4
 BLOCK_TOKENS = 2_000_000
 BLOCK_DOCUMENTS = 30_000
 #: Text whose tokens one partition holds.
-PARTITION_BYTES = 80_000_000
+PARTITION_BYTES = 40_000_000
 LEAST_PARTITIONS = 12
 
 #: No word contains white space.
