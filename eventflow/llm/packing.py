@@ -9,6 +9,7 @@ partitions and packed again, until one partition is left.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,6 +29,10 @@ EXCHANGES = 4
 #: Distinct words whose ids a worker remembers.
 CACHED_WORDS = 800_000
 
+#: The printable character that stands for each byte in the vocabulary.
+PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_CHARACTERS = {b: 0x100 + i for i, b in enumerate(sorted(set(range(0x100)).difference(PRINTABLE)))} | {0x20: 0x20}
+
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -35,23 +40,26 @@ class WordIds:
     """Token ids of white-space separated words, as little-endian unsigned 32-bit numbers.
 
     The vocabulary never joins text across white space, so a text's ids are its words' ids in a
-    row, and each word is tokenized once. New words go to the tokenizer together. A word of
-    letters alone ends with its first word-end token; the others are divided by a control
-    character that has an id of its own.
+    row, and each word is tokenized once. New words go to the tokenizer together. Words of letters
+    alone are normalized here and end with their first word-end token; a full stop or comma after
+    them is a token of its own. All others are divided by a control character that has an id too.
     """
 
-    DIVIDER = "\x01"
-
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
         self.known: dict[bytes, bytes] = {}
+        self.plain = Tokenizer.from_file(path)
+        self.plain.normalizer = None
+        self.plain.pre_tokenizer = WhitespaceSplit()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.divider_id, = self.ids(self.DIVIDER)
+        self.divider_id, = self.ids("\x01")
+        self.marks = {mark: self.ids(mark.decode()).tobytes() for mark in (b".", b",")}
 
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
@@ -59,29 +67,37 @@ class WordIds:
     def learn(self, words: list[bytes]) -> None:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        letters, mixed = [], []
-        for word in words:
-            text = word.decode()
-            if self.DIVIDER in text:
-                self.known[word] = self.ids(text).tobytes()
+        letters, marked, others = [], [], []
+        for word, text in zip(words, b" ".join(words).decode().split(" ")):
+            if text.isalpha():
+                letters.append(word)
+            elif word[-1:] in self.marks and text[:-1].isalpha():
+                marked.append(word)
             else:
-                (letters if text.isalpha() else mixed).append((word, text))
-        if letters:
-            ids = self.ids(" ".join([t for _, t in letters]))
-            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
-            if len(ends) == len(letters):
-                self.remember(letters, ids.tobytes(), [0, *ends[:-1]], ends)
-            else:  # lower case or composition made a mark of a letter
-                mixed += letters
-        if mixed:
-            ids = self.ids(f" {self.DIVIDER} ".join([t for _, t in mixed]))
-            ends = (4 * np.flatnonzero(ids == self.divider_id)).tolist()
-            self.remember(mixed, ids.tobytes(), [0, *(e + 4 for e in ends)], [*ends, 4 * len(ids)])
-
-    def remember(self, words: list[tuple[bytes, str]], ids: bytes, starts: list[int],
-                 ends: list[int]) -> None:
-        for (word, _), start, end in zip(words, starts, ends, strict=True):
-            self.known[word] = ids[start:end]
+                others.append(word)
+        letters = list(set(letters).union(w[:-1] for w in marked if w[:-1] not in self.known))
+        text = unicodedata.normalize("NFC", b" ".join(letters).decode())
+        ids = np.array(self.plain.encode(text.lower().encode().decode("latin-1").translate(BYTE_CHARACTERS),
+                                         add_special_tokens=False).ids, "<u4")
+        ends = self.ends_word[ids]
+        # The tokenizer has one lower-case sigma, and may make a mark of a letter.
+        if "\u03a3" in text or not text.lower().replace(" ", "a").isalpha():
+            others += letters
+        elif letters:
+            self.remember(letters, ids, ends)
+        odd = [w for w in others if b"\x01" in w]
+        self.known.update((w, self.ids(w.decode()).tobytes()) for w in odd)
+        if plain := list(set(others).difference(odd)):
+            ids = self.ids(b" \x01 ".join([*plain, b""]).decode())
+            self.remember(plain, ids, ids == self.divider_id, divider=4)
+        self.known.update((w, self.known[w[:-1]] + self.marks[w[-1:]]) for w in marked)
+
+    def remember(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray, divider: int = 0) -> None:
+        """Cuts the ids after each end; ``divider`` bytes before the cut are no part of the word."""
+        data, start = ids.tobytes(), 0
+        for word, end in zip(words, (4 * np.flatnonzero(ends) + 4).tolist(), strict=True):
+            self.known[word] = data[start:end - divider]
+            start = end
 
     def encode(self, text: bytes) -> bytes:
         words = text.split()
