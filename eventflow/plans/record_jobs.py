@@ -31,15 +31,17 @@ def kafka_offset_audit(spark: SparkSession, folder: str) -> DataFrame:
     previous-record lookup uses the keyed scan, which cuts large partitions into offset
     ranges.
     """
-    m = read_table(spark, folder, "messages").select(*POSITION, "value", "timestamp")
+    m = read_table(spark, folder, "messages").select(
+        *POSITION, "timestamp", F.col("value").isNull().alias("no_value"),
+        (F.length("value") == 0).alias("empty"))  # payloads stay out of the shuffle
     keys = ["topic", "partition"]
     prev = scan(slice_keys(m, keys, "offset"), keys, ["offset"], previous=["timestamp"])
     backward = F.col("timestamp") < F.col("_prev")["timestamp"]
     agg = prev.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("records"), F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"),
-        F.count_if(F.col("value").isNull()).cast("bigint").alias("null_values"),
-        F.count_if(F.length("value") == 0).cast("bigint").alias("empty_values"),
+        F.count_if("no_value").cast("bigint").alias("null_values"),
+        F.count_if("empty").cast("bigint").alias("empty_values"),
         F.count_if(backward).cast("bigint").alias("backward_timestamps"))
     return agg.select(*keys, "records", "min_offset", "max_offset",
                       (F.col("max_offset") - F.col("min_offset") + 1 - F.col("records"))
@@ -60,10 +62,11 @@ FROM p GROUP BY ALL
 
 def retry_key(df: DataFrame) -> DataFrame:
     """``_dk``: the duplicate key of a record (topic, partition, key and value bytes); a
-    missing key is a value of its own, equal to other missing keys."""
+    missing key is a value of its own, equal to other missing keys. Digests stand for the
+    bytes, so that no payload is a shuffle key."""
     return df.withColumn("_dk", F.struct(
         "topic", "partition", F.col("key").isNull().alias("no_key"),
-        F.coalesce(F.col("key"), F.lit(b"")).alias("key"), "value"))
+        F.sha2(F.coalesce(F.col("key"), F.lit(b"")), 256).alias("key"), F.sha2("value", 256).alias("value")))
 
 
 def flag_retries(messages: DataFrame, ttl: float = RETRY_SECONDS) -> DataFrame:
@@ -107,9 +110,12 @@ def rejected_ticks(parsed: DataFrame) -> DataFrame:
         *POSITION, F.col("_t.reason").alias("reason"), F.col("value").alias("raw"))
 
 
-def kafka_tick_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Tick-topic records that fail validation, with the first failing check."""
-    return rejected_ticks(parsed_ticks(read_table(spark, folder, "messages")))
+def kafka_tick_rejects(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The quarantine table: tick-topic records that fail validation, with the first failing
+    check. Written to ``out_dir``, a new folder, and read back."""
+    target = out_dir or run_dir(spark, "kafka_tick_rejects")
+    rejected_ticks(parsed_ticks(read_table(spark, folder, "messages"))).write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def backfill_ticks(messages: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -121,22 +127,24 @@ def backfill_ticks(messages: DataFrame, out_dir: str) -> tuple[DataFrame, DataFr
     """
     spark = messages.sparkSession
     parsed = parsed_ticks(messages)
-    load = latest_load_number(spark, f"{out_dir}/ticks") + 1
+    load = latest_load_number(spark, f"{out_dir}/ticks", finished=False) + 1
     valid_path, reject_path = f"{out_dir}/ticks/load={load}", f"{out_dir}/rejects/load={load}"
     valid_ticks(parsed).write.parquet(valid_path)
     rejected_ticks(parsed).write.parquet(reject_path)
     return spark.read.parquet(valid_path), spark.read.parquet(reject_path)
 
 
-def latest_load_number(spark: SparkSession, table_dir: str) -> int:
-    """The largest ``load=<n>`` under ``table_dir`` (0 when there is none)."""
+def latest_load_number(spark: SparkSession, table_dir: str, finished: bool = True) -> int:
+    """The largest ``load=<n>`` under ``table_dir`` (0 when there is none). Loads that broke off
+    count only if ``finished`` is false."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table_dir)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return 0
     numbers = [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(path)
-               if s.getPath().getName().startswith("load=")]
+               if s.getPath().getName().startswith("load=")
+               and (not finished or fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))]
     return max(numbers, default=0)
 
 

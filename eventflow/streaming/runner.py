@@ -45,11 +45,11 @@ def drain(df: DataFrame, **kw) -> None:
 
 
 class StopRequest:
-    """A request to stop a stream at the next micro-batch boundary.
+    """A request to stop a stream while it still has work.
 
-    ``attach`` registers a listener; after each micro-batch completes it checks the
-    request and stops the query there, so a restart from the checkpoint continues with the
-    next batch. Requests can come from any thread (a signal handler, a control loop).
+    ``attach`` registers a listener that can make the request after some micro-batches. The
+    query is stopped at once: a micro-batch that this interrupts is not committed, and a
+    restart from the checkpoint runs it again. Requests can come from any thread (a signal handler, a control loop).
     """
 
     def __init__(self) -> None:
@@ -76,7 +76,7 @@ class StopRequest:
 
             def onQueryProgress(self, event):
                 # Each progress event reports one completed micro-batch.
-                if event.progress.id != target:
+                if str(event.progress.id) != str(target):
                     return
                 stop.batches_seen += 1
                 if after_batches is not None and stop.batches_seen >= after_batches:
@@ -94,14 +94,11 @@ class StopRequest:
 
     def wait_and_stop(self, spark: SparkSession, query: StreamingQuery,
                       poll_seconds: float = 0.2) -> None:
-        """Block until the stream ends or a stop is requested; then stop it between
-        micro-batches."""
+        """Block until the stream ends or a stop is requested, then stop it."""
         try:
             while query.isActive and not self.requested:
                 query.awaitTermination(poll_seconds)
             if query.isActive:
-                while query.status.get("isTriggerActive") and query.isActive:
-                    query.awaitTermination(poll_seconds)
                 query.stop()
         finally:
             spark.streams.removeListener(self._listener)

@@ -5,6 +5,7 @@ import json
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventflow.plans import record_jobs as rj
 from tests.conftest import check_against_sql, duck
@@ -137,3 +138,26 @@ def test_backfill_rerun_gives_same_tables(spark, sf001, tmp_path):
     second, second_rej = rj.backfill_ticks(m, str(tmp_path))
     assert sorted(first.collect()) == sorted(second.collect())
     assert rj.read_latest_load(spark, str(tmp_path / "rejects")).count() == first_rej.count()
+
+
+def test_values_that_end_in_a_line_feed_are_rejected(spark):
+    # Made-up records with a stray line feed inside a field.
+    uuid = "00000000-0000-0000-0000-00000000000a"
+    records = [f'{{"uuid": "{uuid}\\n", "value": 1, "ts": "2024-03-04T00:00:00"}}',
+               f'{{"uuid": "{uuid}", "value": 1, "ts": "2024-03-04T00:00:00\\n"}}',
+               f'{{"uuid": "{uuid}", "value": 1, "ts": "2024-03-04T00:00:00"}}']
+    from eventflow.functions.records import parse_tick_record
+
+    rows = spark.createDataFrame([(i, bytearray(r.encode())) for i, r in enumerate(records)], "i int, value binary") \
+        .select("i", parse_tick_record(F.col("value"))["reason"].alias("reason")).collect()
+    assert [r.reason for r in sorted(rows)] == ["bad_uuid", "bad_ts", None]
+
+
+def test_an_unfinished_load_is_not_the_latest(spark, tmp_path):
+    from eventflow.plans.record_jobs import latest_load_number
+
+    (tmp_path / "load=1").mkdir()
+    (tmp_path / "load=1" / "_SUCCESS").touch()
+    (tmp_path / "load=2").mkdir()
+    assert latest_load_number(spark, str(tmp_path)) == 1
+    assert latest_load_number(spark, str(tmp_path), finished=False) == 2

@@ -122,3 +122,15 @@ def test_odd_rows_in_arrival_order_with_restart(spark, odd, tmp_path, job, sql):
     job(spark, odd, source=source, out_dir=out, max_files=1, stop_after_batches=1)
     result = job(spark, odd, source=source, out_dir=out, max_files=1)
     compare(result, odd, sql)
+
+
+def test_a_stop_leaves_work_that_the_next_run_does(spark, sf001, tmp_path):
+    from eventflow.plans.stream_jobs import kafka_string_ingest
+
+    source, out = f"{tmp_path}/in", f"{tmp_path}/out"
+    messages = spark.read.parquet(f"{sf001}/messages.parquet")
+    messages.repartition(30).write.parquet(source)
+    run = lambda **kw: kafka_string_ingest(spark, sf001, source=source, out_dir=out, max_files=1, **kw).count()
+    first = run(stop_after_batches=1)
+    assert 0 < first < messages.count()
+    assert run() == messages.count()
