@@ -22,7 +22,7 @@ from eventflow.functions.records import decode_utf8
 from eventflow.functions.ticks import fan_out
 from eventflow.functions.tokens import tokens
 from eventflow.functions.time import SECOND, floor_to, micros_since_epoch
-from eventflow.operators.count_windows import LEFT, RIGHT
+from eventflow.operators.count_windows import LEFT, RIGHT, tag_sides
 from eventflow.plans import count_window_jobs as cw
 from eventflow.plans import dedup_jobs as dj
 from eventflow.plans.record_jobs import (
@@ -30,9 +30,10 @@ from eventflow.plans.record_jobs import (
 )
 from eventflow.session import run_dir
 from eventflow.sources.tables import TICK_COLUMNS, stream_table, table_path
-from eventflow.sources.text import JSON_OPTIONS
+from eventflow.sources.text import JSON_OPTIONS, write_json_lines
+from eventflow.streaming import arrival_join, commits
 from eventflow.streaming.keyed import FIXED, SHARED, SLIDING, count_window_pairs, keyed_dedup
-from eventflow.streaming.runner import StopRequest, drain, start
+from eventflow.streaming.runner import StopRequest, drain, run_batches, start
 
 TTL_SECONDS = 60
 ARRIVAL = dict(time="ingested_at", order=["seq"])
@@ -163,23 +164,28 @@ def value_count_window_join_stream(spark: SparkSession, folder: str, left_source
                                    stop_after_batches=None) -> DataFrame:
     """Job B as a checkpointed stream: left and right ticks joined on value in count
     windows of two, in arrival order (ingested_at, left before right, seq), written as
-    JSON lines."""
-    left = stream_table(spark, _source(folder, "left_ticks", left_source), "left_ticks", max_files)
-    right = stream_table(spark, _source(folder, "right_ticks", right_source), "right_ticks",
-                         max_files)
-    both = left.withColumn("side", F.lit(LEFT)).unionByName(right.withColumn("side", F.lit(RIGHT)))
-    carry = ["side", "seq", "producer", "uuid", "ts", "action", "value"]
-    p = count_window_pairs(both, ["value"], order=["ingested_at", "side", "seq"], carry=carry,
-                           side="side")
-    first_left = F.col("first.side") == LEFT
-    lrow = F.when(first_left, F.col("first")).otherwise(F.col("second"))
-    rrow = F.when(first_left, F.col("second")).otherwise(F.col("first"))
-    joined = p.select(lrow["seq"].alias("left_seq"), rrow["seq"].alias("right_seq"),
-                      lrow["producer"].alias("producer"), lrow["uuid"].alias("uuid"),
-                      lrow["ts"].alias("ts"), lrow["action"].alias("action"),
-                      (lrow["value"].cast("bigint") + rrow["value"]).alias("value"))
-    out, ck = _paths(spark, "value_count_window_join_stream", out_dir)
-    return run_stream(spark, joined, out, ck, fmt="json", stop_after_batches=stop_after_batches)
+    JSON lines.
+
+    Either side may run ahead; see ``eventflow.streaming.arrival_join``. Pairs of rows that the
+    other side has not passed yet are provisional and lie in a folder of their own.
+    """
+    both = tag_sides(
+        stream_table(spark, _source(folder, "left_ticks", left_source), "left_ticks", max_files),
+        stream_table(spark, _source(folder, "right_ticks", right_source), "right_ticks", max_files))
+    base = out_dir or run_dir(spark, "value_count_window_join_stream")
+    batches = f"{base}/batches"
+
+    def join(rows: DataFrame) -> DataFrame:
+        return cw.join_ticks_on_value(rows, time=arrival_join.CLOCK, order=arrival_join.ORDER)
+
+    run_batches(both, arrival_join.pair_arrivals(batches, "value", join, write_json_lines),
+                checkpoint=f"{base}/checkpoint", stop_after_batches=stop_after_batches)
+    provisional = write_json_lines(join(arrival_join.waiting_rows(spark, batches, both.schema)),
+                                   f"{base}/provisional/{uuid.uuid4().hex}", read_back=True)
+    paths = [f"{attempt}/pairs" for attempt in commits.all_attempts(spark, batches)]
+    if not paths:
+        return provisional
+    return spark.read.schema(provisional.schema).options(**JSON_OPTIONS).json(paths).unionByName(provisional)
 
 
 def kafka_payload_dedup_stream(spark: SparkSession, folder: str, source=None, out_dir=None,
@@ -277,31 +283,22 @@ def socket_line_word_count_stream(spark: SparkSession, folder: str, source=None,
     updates = f"{base}/updates"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        path = f"{updates}/batch={batch_id}"
-        if _committed(spark, path):
+        if commits.attempt_of(spark, updates, batch_id):
             return
-        attempt = f"{path}/attempt=a{uuid.uuid4().hex}"
+        attempt = commits.new_attempt(updates, batch_id)
         batch.select("window_start", "word", "count", F.lit(batch_id).cast("bigint").alias("batch")) \
             .write.parquet(attempt)
-        _mark_committed(spark, path, attempt)
+        commits.commit(spark, updates, batch_id, attempt)
 
-    query = start(counts, checkpoint=f"{base}/checkpoint", output_mode="update",
-                  foreach_batch=write_batch)
-    if stop_after_batches is not None:
-        stop = StopRequest()
-        stop.attach(spark, query, after_batches=stop_after_batches)
-        stop.wait_and_stop(spark, query)
-    else:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
+    run_batches(counts, write_batch, checkpoint=f"{base}/checkpoint", output_mode="update",
+                stop_after_batches=stop_after_batches)
     return latest_counts(spark, updates)
 
 
 def latest_counts(spark: SparkSession, updates: str) -> DataFrame:
     """The newest count of each (window, word) over all committed batch updates."""
     from pyspark.sql import Window
-    paths = _committed_attempts(spark, updates)
+    paths = commits.all_attempts(spark, updates)
     schema = "window_start timestamp_ntz, word string, count bigint, batch bigint"
     if not paths:
         return spark.createDataFrame([], schema).select(
@@ -314,40 +311,6 @@ def latest_counts(spark: SparkSession, updates: str) -> DataFrame:
                          "word", "count")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _committed(spark: SparkSession, batch_path: str) -> bool:
-    p, fs = _fs(spark, f"{batch_path}/_COMMITTED")
-    return fs.exists(p)
-
-
-def _mark_committed(spark: SparkSession, batch_path: str, attempt: str) -> None:
-    """Record which complete attempt holds a batch's updates; written once per batch."""
-    p, fs = _fs(spark, f"{batch_path}/_COMMITTED")
-    out = fs.create(p, False)
-    out.write(bytearray(attempt.encode("utf-8")))
-    out.close()
-
-
-def _committed_attempts(spark: SparkSession, updates: str) -> list[str]:
-    """The attempt folder of every committed batch (one small marker file per batch)."""
-    root, fs = _fs(spark, updates)
-    paths = []
-    if fs.exists(root):
-        for b in fs.listStatus(root):
-            marker = _fs(spark, f"{updates}/{b.getPath().getName()}/_COMMITTED")[0]
-            if fs.exists(marker):
-                stream = fs.open(marker)
-                paths.append(spark.sparkContext._jvm.org.apache.commons.io.IOUtils
-                             .toString(stream, "UTF-8"))
-                stream.close()
-    return paths
-
-
 def dedup_drop_report_stream(spark: SparkSession, folder: str, source=None, out_dir=None,
                              max_files=None, stop_after_batches=None) -> DataFrame:
     """Running rows in / kept / dropped per action of the streaming sliding
@@ -364,33 +327,23 @@ def dedup_drop_report_stream(spark: SparkSession, folder: str, source=None, out_
                           out_columns=["action"], **ARRIVAL)
     base = out_dir or run_dir(spark, "dedup_drop_report_stream")
     snapshots = f"{base}/counters"
-    schema = "action string, rows_in bigint, rows_kept bigint, batch bigint"
+    schema = "action string, rows_in bigint, rows_kept bigint"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        path = f"{snapshots}/batch={batch_id}"
-        if _committed(spark, path):
+        if commits.attempt_of(spark, snapshots, batch_id):
             return
         counts = batch.groupBy("action").agg(
             F.count(F.lit(1)).alias("rows_in"),
             F.count_if("kept").cast("bigint").alias("rows_kept"))
         previous = _latest_snapshot(spark, snapshots, schema, before=batch_id)
-        total = (previous.select("action", "rows_in", "rows_kept").unionByName(counts)
+        total = (previous.unionByName(counts)
                  .groupBy("action").agg(F.sum("rows_in").alias("rows_in"),
-                                         F.sum("rows_kept").alias("rows_kept"))
-                 .withColumn("batch", F.lit(batch_id).cast("bigint")))
-        attempt = f"{path}/attempt=a{uuid.uuid4().hex}"
+                                         F.sum("rows_kept").alias("rows_kept")))
+        attempt = commits.new_attempt(snapshots, batch_id)
         total.write.parquet(attempt)
-        _mark_committed(spark, path, attempt)
+        commits.commit(spark, snapshots, batch_id, attempt)
 
-    query = start(flagged, checkpoint=f"{base}/checkpoint", foreach_batch=publish)
-    if stop_after_batches is not None:
-        stop = StopRequest()
-        stop.attach(spark, query, after_batches=stop_after_batches)
-        stop.wait_and_stop(spark, query)
-    else:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
+    run_batches(flagged, publish, checkpoint=f"{base}/checkpoint", stop_after_batches=stop_after_batches)
     latest = _latest_snapshot(spark, snapshots, schema)
     return latest.select("action", "rows_in", "rows_kept",
                          (F.col("rows_in") - F.col("rows_kept")).alias("rows_dropped"))
@@ -398,14 +351,9 @@ def dedup_drop_report_stream(spark: SparkSession, folder: str, source=None, out_
 
 def _latest_snapshot(spark: SparkSession, snapshots: str, schema: str,
                      before: int | None = None) -> DataFrame:
-    """The committed snapshot with the largest batch id (below ``before`` if given)."""
-    paths = _committed_attempts(spark, snapshots)
-    numbered = sorted((int(p.rsplit("batch=", 1)[1].split("/", 1)[0]), p) for p in paths)
-    if before is not None:
-        numbered = [x for x in numbered if x[0] < before]
-    if not numbered:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(numbered[-1][1])
+    """The counters after the newest batch (below ``before`` if given)."""
+    attempt = commits.latest_attempt(spark, snapshots, before)
+    return spark.read.schema(schema).parquet(attempt) if attempt else spark.createDataFrame([], schema)
 
 
 def on_arrival_clock(sql: str) -> str:

@@ -105,3 +105,15 @@ class StopRequest:
         error = query.exception()
         if error is not None:
             raise error
+
+
+def run_batches(df: DataFrame, batch_function: Callable[[DataFrame, int], None], *, checkpoint: str,
+                output_mode: str = "append", stop_after_batches: int | None = None) -> None:
+    """Hand everything available now to ``batch_function``, or stop after some micro-batches."""
+    if stop_after_batches is None:
+        drain(df, checkpoint=checkpoint, output_mode=output_mode, foreach_batch=batch_function)
+        return
+    query = start(df, checkpoint=checkpoint, output_mode=output_mode, foreach_batch=batch_function)
+    stop = StopRequest()
+    stop.attach(df.sparkSession, query, after_batches=stop_after_batches)
+    stop.wait_and_stop(df.sparkSession, query)

@@ -2,6 +2,7 @@
 both against the reference SQL of the rule on the arrival clock."""
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -63,6 +64,21 @@ def test_value_join_stream_one_run(spark, sf001):
             sj.VALUE_COUNT_WINDOW_JOIN_STREAM_SQL)
 
 
+def test_value_join_stream_with_one_side_ahead(spark, sf001, tmp_path):
+    """All left rows come at once, right rows in six files, two of them after a first run."""
+    source = split_table(os.path.join(sf001, "right_ticks.parquet"), str(tmp_path / "all"), 6)
+    arriving = str(tmp_path / "in")
+    os.makedirs(arriving)
+    files = sorted(os.listdir(source))
+    run = lambda: sj.value_count_window_join_stream(
+        spark, sf001, right_source=arriving, out_dir=str(tmp_path / "run"), max_files=1)
+    for part in (files[:4], files[4:]):
+        for name in part:
+            shutil.copy2(os.path.join(source, name), arriving)
+        result = run()
+    compare(result, sf001, sj.VALUE_COUNT_WINDOW_JOIN_STREAM_SQL)
+
+
 def test_payload_dedup_stream_with_restart(spark, sf001, tmp_path):
     source = split_table(os.path.join(sf001, "messages.parquet"), str(tmp_path / "in"), 4)
     out = str(tmp_path / "run")
