@@ -213,6 +213,19 @@ def kafka_string_ingest(spark: SparkSession, folder: str, source=None, out_dir=N
     return run_stream(spark, decoded, out, ck, fmt="json", stop_after_batches=stop_after_batches)
 
 
+def consumer_group_offset_resume(spark: SparkSession, folder: str, group: str = "ingest",
+                                 source=None, out_dir=None) -> DataFrame:
+    """Broker records read by a consumer group, each once: a first run stops after one
+    micro-batch and a second continues from the group's committed offsets.
+
+    Spark commits a group's offsets to its checkpoint as each micro-batch completes. Every
+    group has its own checkpoint and output under ``out_dir``.
+    """
+    base = f"{out_dir or run_dir(spark, 'consumer_group_offset_resume')}/{group}"
+    kafka_string_ingest(spark, folder, source, base, max_files=1, stop_after_batches=1)
+    return kafka_string_ingest(spark, folder, source, base, max_files=1)
+
+
 def kafka_tick_ingest(spark: SparkSession, folder: str, source=None, out_dir=None,
                       max_files=None, stop_after_batches=None) -> DataFrame:
     """Tick records from the broker stream, validated: valid ticks to the tick table,

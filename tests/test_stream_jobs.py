@@ -150,3 +150,14 @@ def test_a_stop_leaves_work_that_the_next_run_does(spark, sf001, tmp_path):
     first = run(stop_after_batches=1)
     assert 0 < first < messages.count()
     assert run() == messages.count()
+
+
+def test_consumer_groups_resume_from_their_own_offsets(spark, sf001, tmp_path):
+    source = f"{tmp_path}/in"
+    messages = spark.read.parquet(f"{sf001}/messages.parquet")
+    first, later = messages.where("offset % 2 = 0"), messages.where("offset % 2 = 1")
+    first.repartition(3).write.parquet(source)
+    run = lambda group: sj.consumer_group_offset_resume(spark, sf001, group, source, f"{tmp_path}/out").count()
+    assert run("a") == first.count()
+    later.repartition(2).write.mode("append").parquet(source)
+    assert run("a") == run("b") == messages.count()
