@@ -21,6 +21,8 @@ TURN_HEAD = "<|{role}|>\n"
 TURN_TAIL = "\n"
 ASSISTANT = "assistant"
 MASKED = -100
+#: Pairs that are tokenized together.
+BLOCK = 100
 
 SCHEMA = ("prompt string, chosen string, rejected string, shared_turns int, prompt_ids array<int>, "
           "chosen_ids array<int>, chosen_labels array<int>, rejected_ids array<int>, rejected_labels array<int>")
@@ -56,16 +58,21 @@ def segments(turns: list[tuple]) -> list[tuple[str, bool]]:
             for part in ((TURN_HEAD.format(role=role or ""), False), ((text or "") + TURN_TAIL, role == ASSISTANT))]
 
 
-def format_pair(tokenizer, chosen: list[tuple], rejected: list[tuple]) -> tuple:
-    shared = shared_turns(chosen, rejected)
-    sides = [segments(turns) for turns in (chosen[:shared], chosen[shared:], rejected[shared:])]
-    texts = ["".join(text for text, _ in side) for side in sides]
-    ids, labels = [], []
-    for side in sides:
-        coded = [c.ids for c in tokenizer.encode_batch([text for text, _ in side], add_special_tokens=False)]
-        ids.append([i for part in coded for i in part])
-        labels.append([i if learned else MASKED for part, (_, learned) in zip(coded, side) for i in part])
-    return (*texts, shared, ids[0], ids[1], labels[1], ids[2], labels[2])
+def format_pairs(tokenizer, pairs: list[tuple[list[tuple], list[tuple]]]) -> list[tuple]:
+    """The fields of ``SCHEMA`` for each pair of conversations. All their segments are tokenized
+    together, equal ones once."""
+    shared = [shared_turns(chosen, rejected) for chosen, rejected in pairs]
+    rows = [[segments(turns) for turns in (chosen[:n], chosen[n:], rejected[n:])]
+            for n, (chosen, rejected) in zip(shared, pairs)]
+    texts = list(dict.fromkeys(text for sides in rows for side in sides for text, _ in side))
+    ids_of = dict(zip(texts, (c.ids for c in tokenizer.encode_batch_fast(texts, add_special_tokens=False))))
+    found = []
+    for n, sides in zip(shared, rows):
+        ids = [[i for text, _ in side for i in ids_of[text]] for side in sides]
+        labels = [[i if learned else MASKED for text, learned in side for i in ids_of[text]] for side in sides]
+        found.append((*("".join(text for text, _ in side) for side in sides), n,
+                      ids[0], ids[1], labels[1], ids[2], labels[2]))
+    return found
 
 
 def format_preferences(chosen: DataFrame, rejected: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -85,8 +92,11 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, tokenizer: str |
 
     @F.arrow_udf(SCHEMA)
     def render(left: pa.Array, right: pa.Array) -> pa.Array:
-        rows = [format_pair(tokenizer_of(path), *([(t["role"], t["text"]) for t in side] for side in pair))
-                for pair in zip(left.to_pylist(), right.to_pylist())]
+        rows = []
+        for i in range(0, len(left), BLOCK):
+            pairs = zip(left.slice(i, BLOCK).to_pylist(), right.slice(i, BLOCK).to_pylist())
+            rows += format_pairs(tokenizer_of(path), [
+                tuple([(t["role"], t["text"]) for t in side] for side in pair) for pair in pairs])
         names = [field.split()[0] for field in SCHEMA.split(", ")]
         kinds = [pa.string()] * 3 + [pa.int32()] + [pa.list_(pa.int32())] * 5
         return pa.StructArray.from_arrays(
