@@ -6,19 +6,24 @@ context. Contexts that end in the same letters share a parent, and all parents s
 over single words. Seatings are drawn by Gibbs sampling and the predictive probabilities of
 several draws are averaged.
 
-The work is spread by word: all tokens of a word meet in one partition, with the documents they
-come from. Only the restaurants' totals, a bounded table, are shared between partitions.
+The work is spread by word, but tokens stay with their documents: a block of documents sends each
+(word, context) once, with its count, and gets its probability back. A partition adds up the counts
+as they arrive, so a frequent word takes no more memory than the contexts it occurs in. Only the
+restaurants' totals, a bounded table, are shared between partitions.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+import pickle
+import tempfile
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,17 +40,29 @@ DRAWS = 4
 
 BLOCK_TOKENS = 2_000_000
 BLOCK_DOCUMENTS = 30_000
-#: Text whose tokens one partition holds.
+#: Text whose words one partition seats.
 PARTITION_BYTES = 40_000_000
 LEAST_PARTITIONS = 12
+ADD_UP_FROM = 1_000_000
 
 #: No word contains white space.
 END = b" "
 START = b"  "
 
-PAYLOAD = ("bucket int, block long, doc_ids array<long>, training int, words binary, uses binary, "
-           "contexts binary, docs binary")
-SCORES = "row long, doc_id long, n_tokens long, n_known long, base_score double, score double"
+#: Counts for a bucket, or (without a bucket) a block's documents and their tokens.
+PAYLOAD = ("bucket int, block long, words binary, uses binary, contexts binary, counts binary, "
+           "doc_ids array<long>, lengths binary, tokens binary")
+#: Answer of a bucket to a block: training tokens of each word, probability of each (word, context).
+ANSWER = "bucket int, block long, seen binary, modelled binary"
+SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+
+
+def packed(values: np.ndarray) -> bytes:
+    return zstandard.compress(values.tobytes(), 1)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), kind)
 
 
 def context_of(word: bytes, digest: int) -> int:
@@ -76,39 +93,44 @@ class Block:
         return self.tokens >= BLOCK_TOKENS or len(self.words) >= BLOCK_DOCUMENTS
 
     def payloads(self, block: int, buckets: int) -> pa.RecordBatch:
-        """The tokens of each bucket's words, sorted by word and context."""
+        """Each bucket's words with their contexts and training counts, and the block's tokens.
+
+        A token is the place of its (word, context) in the order of bucket, word and context.
+        """
         digests = np.fromiter((xxhash.xxh64_intdigest(w) for w in self.number), np.uint64, len(self.number))
         contexts = np.fromiter((context_of(w, int(h) >> 32) for w, h in zip(self.number, digests)),
                                np.uint16, len(self.number))
-        order = np.argsort(~np.array(self.training), kind="stable")
-        parts = [self.words[i] for i in order]
-        docs = np.repeat(np.arange(len(parts), dtype=np.uint16), [len(p) - 1 for p in parts])
-        word = np.concatenate([p[1:] for p in parts])
-        before = np.concatenate([contexts[p[:-1]] for p in parts])
+        digests >>= np.uint64(16)
+        lengths = np.array([len(p) - 1 for p in self.words], np.uint32)
+        word = np.concatenate([p[1:] for p in self.words])
+        before = np.concatenate([contexts[p[:-1]] for p in self.words])
 
         bucket = (digests % np.uint64(buckets)).astype(np.int64)
         by_bucket = np.lexsort((digests, bucket))
         rank = np.empty(len(digests), np.int64)
         rank[by_bucket] = np.arange(len(digests))
-        sorted_tokens = np.argsort((rank[word] << 16) | before)
-        uses = np.bincount(rank[word], minlength=len(digests)).astype(np.uint32)
-        before, docs = before[sorted_tokens], docs[sorted_tokens]
+        pairs, tokens = np.unique((rank[word] << 16) | before, return_inverse=True)
+        counts = np.bincount(tokens, np.repeat(self.training, lengths), len(pairs)).astype(np.uint32)
+        uses = np.bincount(pairs >> 16, minlength=len(digests)).astype(np.uint32)
+        before = (pairs & 0xFFFF).astype(np.uint16)
+        # The start of a document is a context and never a token.
+        by_bucket, uses = by_bucket[uses > 0], uses[uses > 0]
         word_ends = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1))
-        token_ends = np.r_[0, np.cumsum(uses, dtype=np.int64)][word_ends]
-        doc_ids = [self.doc_ids[i] for i in order]
-        rows = []
+        pair_ends = np.r_[0, np.cumsum(uses, dtype=np.int64)][word_ends]
+        rows = [(None, block, None, packed(uses), None, None, self.doc_ids, packed(lengths),
+                 packed(tokens.astype(np.uint32)))]
         for b in range(buckets):
-            w, t = slice(*word_ends[b:b + 2]), slice(*token_ends[b:b + 2])
-            if t.start < t.stop:
-                rows.append((b, block, doc_ids, sum(self.training), digests[by_bucket][w].tobytes(),
-                             uses[w].tobytes(), before[t].tobytes(), docs[t].tobytes()))
-        kinds = (pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.int32(), *[pa.binary()] * 4)
+            w, t = slice(*word_ends[b:b + 2]), slice(*pair_ends[b:b + 2])
+            if w.start < w.stop:
+                rows.append((b, block, packed(digests[by_bucket[w]]), packed(uses[w]), packed(before[t]),
+                             packed(counts[t]), None, None, None))
+        kinds = (pa.int32(), pa.int64(), *[pa.binary()] * 4, pa.list_(pa.int64()), *[pa.binary()] * 2)
         names = [f.split()[0] for f in PAYLOAD.split(", ")]
         return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*rows), kinds)], names=names)
 
 
 def spread(docs: DataFrame, training: Column, buckets: int) -> DataFrame:
-    """The tokens of all documents, dealt by word to ``buckets`` partitions."""
+    """The payloads of all documents, with counts for ``buckets`` partitions."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
@@ -125,7 +147,7 @@ def spread(docs: DataFrame, training: Column, buckets: int) -> DataFrame:
 
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(training, F.lit(False)),
                        F.col("text").cast("binary"))
-    return stored(on_arrow(rows, run, PAYLOAD).repartitionById(buckets, F.col("bucket")))
+    return stored(on_arrow(rows, run, PAYLOAD))
 
 
 @dataclass
@@ -163,34 +185,40 @@ def discount(counts: np.ndarray) -> float:
     return float(np.clip((once + 0.5) / (once + 2 * twice + 1), 0.05, 0.95))
 
 
+def keys_of(payload: dict) -> np.ndarray:
+    """Word and context of each count, as one number."""
+    return (np.repeat(unpacked(payload["words"], np.uint64), unpacked(payload["uses"], np.uint32))
+            << np.uint64(16)) | unpacked(payload["contexts"], np.uint16)
+
+
+def add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Each key once, in ascending order, with the sum of its counts."""
+    keys, counts = (np.concatenate(p) for p in zip(*parts))
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    return keys[starts], np.add.reduceat(counts[order], starts, dtype=np.int64)
+
+
 class Words:
-    """All tokens of a partition's words and the seating of their customers."""
+    """The counts of a partition's words and the seating of their customers."""
 
-    def __init__(self, payloads: list[dict]) -> None:
-        self.payloads = payloads
-        # The start of a document is a context and never a token.
-        self.digests = np.unique(np.concatenate([
-            np.frombuffer(p["words"], np.uint64)[np.frombuffer(p["uses"], np.uint32) > 0] for p in payloads]))
-        keys, counts = [], []
+    def __init__(self, payloads: Iterable[dict]) -> None:
+        parts: list[tuple[np.ndarray, np.ndarray]] = []
         for p in payloads:
-            own = self.keys(p)
-            starts = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
-            learned = np.frombuffer(p["docs"], np.uint16) < p["training"]
-            keys.append(own[starts])
-            counts.append(np.add.reduceat(learned, starts, dtype=np.int64))
-        keys, counts = np.concatenate(keys), np.concatenate(counts)
-        order = np.argsort(keys, kind="stable")
-        keys = keys[order]
-        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-        self.entries = keys[starts]
-        self.counts = np.add.reduceat(counts[order], starts)
+            parts.append((keys_of(p), unpacked(p["counts"], np.uint32)))
+            # Adding up whenever the new counts outnumber the sums bounds memory by the sums.
+            if sum(len(k) for k, _ in parts[1:]) > max(len(parts[0][0]), ADD_UP_FROM):
+                parts = [add_up(parts)]
+        keys, self.counts = add_up(parts)
+        self.entries = keys.view(np.int64)
         self.context = self.entries & 0xFFFF
         # An entry of an ending covers the entries of its contexts, one of the root those of a word.
-        endings = self.entries >> 8
+        endings = keys >> np.uint64(8)
         self.ending_starts = np.flatnonzero(np.r_[True, endings[1:] != endings[:-1]])
         self.to_ending = np.cumsum(np.r_[False, endings[1:] != endings[:-1]])
-        self.ending = CONTEXTS + (endings[self.ending_starts] & 0xFF)
-        words = self.entries[self.ending_starts] >> 16
+        self.ending = CONTEXTS + (endings[self.ending_starts] & np.uint64(0xFF)).astype(np.int64)
+        words = keys[self.ending_starts] >> np.uint64(16)
         self.word_starts = np.flatnonzero(np.r_[True, words[1:] != words[:-1]])
         self.to_word = np.cumsum(np.r_[False, words[1:] != words[:-1]])
         self.uses = np.add.reduceat(np.add.reduceat(self.counts, self.ending_starts), self.word_starts)
@@ -198,12 +226,6 @@ class Words:
         self.tables[1] = (np.add.reduceat(self.tables[0], self.ending_starts) > 0).astype(np.int64)
         self.tables[2] = (self.uses > 0).astype(np.int64)
 
-    def keys(self, payload: dict) -> np.ndarray:
-        """Word and context of each token, in ascending order."""
-        word = np.searchsorted(self.digests, np.frombuffer(payload["words"], np.uint64))
-        return (np.repeat(word, np.frombuffer(payload["uses"], np.uint32)) << 16) \
-            | np.frombuffer(payload["contexts"], np.uint16)
-
     def customers(self) -> list[np.ndarray]:
         return [self.counts, np.add.reduceat(self.tables[0], self.ending_starts),
                 np.add.reduceat(self.tables[1], self.word_starts)]
@@ -242,6 +264,13 @@ class Words:
             self.tables[level] = seat(self.customers()[level], weight, d, random)
 
 
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One row at a time."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
 def score(docs: DataFrame, training: Column) -> DataFrame:
     """Scores every document with a model of those for which ``training`` is true.
 
@@ -253,14 +282,17 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(LEAST_PARTITIONS, -(-size // PARTITION_BYTES))
-    tokens = spread(docs, training, buckets)
+    blocks = spread(docs, training, buckets)
+    counts = blocks.where("bucket is not null").select("bucket", "block", "words", "uses", "contexts", "counts") \
+        .repartitionById(buckets, F.col("bucket"))
 
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each partition holds a random part of the words, so its own totals start the sampler."""
-        payloads = [row for batch in batches for row in batch.to_pylist()]
-        if not payloads:
+        payloads = rows_of(batches)
+        first = next(payloads, None)
+        if first is None:
             return
-        words, random = Words(payloads), np.random.default_rng(payloads[0]["bucket"])
+        words, random = Words(itertools.chain([first], payloads)), np.random.default_rng(first["bucket"])
         for _ in range(BURN_IN):
             words.sweep(words.totals(buckets), random)
         own = words.totals()
@@ -269,43 +301,65 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
             [pa.array(slots), pa.array(np.r_[own.customers, own.tokens, np.array(own.discounts) * own.tokens]),
              pa.array(np.r_[own.tables, own.words, 0, 0, 0])], names=["slot", "customers", "tables"])
 
-    rows = on_arrow(tokens, begin, "slot long, customers double, tables double") \
+    rows = on_arrow(counts, begin, "slot long, customers double, tables double") \
         .groupBy("slot").agg(F.sum("customers"), F.sum("tables")).toPandas().sort_values("slot").to_numpy()
     if not len(rows):
-        return docs.sparkSession.createDataFrame([], SCORES).drop("row").withColumn("train_tokens", F.lit(0))
+        return docs.sparkSession.createDataFrame([], SCORES).withColumn("train_tokens", F.lit(0))
     known = int(rows[ROOT + 1, 1])
     totals = Totals(rows[:ROOT + 1, 1], rows[:ROOT + 1, 2], known, int(rows[ROOT + 1, 2]),
                     tuple(np.clip(rows[ROOT + 2:, 1] / max(known, 1), 0.05, 0.95)))
     shared = docs.sparkSession.sparkContext.broadcast(totals)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        payloads = [row for batch in batches for row in batch.to_pylist()]
-        if not payloads:
-            return
-        totals = shared.value
-        words, random = Words(payloads), np.random.default_rng(payloads[0]["bucket"])
-        mean = np.zeros(len(words.entries))
-        for draw in range(BURN_IN + DRAWS):
-            words.sweep(totals, random)
-            if draw >= BURN_IN:
-                mean += words.predict(totals)[0] / DRAWS
-        modelled = np.log10(mean)
-        base = np.log10((words.uses + 0.5) / (totals.tokens + 0.5 * (totals.words + 1)))
-        for p in payloads:
-            keys = words.keys(p)
-            docs, count = np.frombuffer(p["docs"], np.uint16), len(p["doc_ids"])
-            word = keys >> 16
-            sums = [np.bincount(docs, weights, count) for weights in
-                    (None, words.uses[word] > 0, base[word], modelled[np.searchsorted(words.entries, keys)])]
-            there = np.flatnonzero(sums[0])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(there + (p["block"] << 16)), pa.array(p["doc_ids"], pa.int64()).take(pa.array(there)),
-                 *(pa.array(s[there].astype(t)) for s, t in zip(sums, (np.int64, np.int64, float, float)))],
-                names=[f.split()[0] for f in SCORES.split(", ")])
-
-    names = ("n_tokens", "n_known", "base_score", "score")
-    return on_arrow(tokens, finish, SCORES).groupBy("row", "doc_id").agg(*(F.sum(n).alias(n) for n in names)) \
-        .select("doc_id", *names[:2], F.lit(known).cast("long").alias("train_tokens"), *names[2:])
+        """Answers every block; the questions wait on disk until all counts are added up."""
+        with tempfile.TemporaryFile() as questions:
+            def noted() -> Iterator[dict]:
+                for row in rows_of(batches):
+                    pickle.dump({k: v for k, v in row.items() if k != "counts"}, questions)
+                    yield row
+
+            payloads = noted()
+            first = next(payloads, None)
+            if first is None:
+                return
+            totals = shared.value
+            words, random = Words(itertools.chain([first], payloads)), np.random.default_rng(first["bucket"])
+            mean = np.zeros(len(words.entries))
+            for draw in range(BURN_IN + DRAWS):
+                words.sweep(totals, random)
+                if draw >= BURN_IN:
+                    mean += words.predict(totals)[0] / DRAWS
+            keys, seen = words.entries.view(np.uint64), words.uses[words.to_word][words.to_ending]
+            end = questions.tell()
+            questions.seek(0)
+            while questions.tell() < end:
+                p = pickle.load(questions)
+                at = np.searchsorted(keys, keys_of(p))
+                uses = unpacked(p["uses"], np.uint32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([p["bucket"]], pa.int32()), pa.array([p["block"]], pa.int64()),
+                     pa.array([packed(seen[at[np.cumsum(uses) - uses]])], pa.binary()),
+                     pa.array([packed(mean[at].astype(np.float32))], pa.binary())],
+                    names=[f.split()[0] for f in ANSWER.split(", ")])
+
+    def add(block: pa.Table) -> pa.Table:
+        """Sums over the tokens of each document of a block."""
+        own, *answers = sorted(block.to_pylist(), key=lambda r: -1 if r["bucket"] is None else r["bucket"])
+        seen = np.repeat(np.concatenate([unpacked(a["seen"], np.int64) for a in answers]),
+                         unpacked(own["uses"], np.uint32))
+        modelled = np.log10(np.concatenate([unpacked(a["modelled"], np.float32) for a in answers]), dtype=float)
+        base = np.log10((seen + 0.5) / (known + 0.5 * (n_words + 1)))
+        tokens, lengths = unpacked(own["tokens"], np.uint32), unpacked(own["lengths"], np.uint32)
+        starts = np.cumsum(lengths, dtype=np.int64) - lengths
+        sums = [np.add.reduceat(v[tokens], starts) for v in ((seen > 0).astype(np.int64), base, modelled)]
+        return pa.table([pa.array(own["doc_ids"], pa.int64()), pa.array(lengths.astype(np.int64)), *map(pa.array, sums)],
+                        names=[f.split()[0] for f in SCORES.split(", ")])
+
+    n_words = totals.words
+    answers = on_arrow(counts, finish, ANSWER)
+    own = blocks.where("bucket is null").select("bucket", "block", "uses", "doc_ids", "lengths", "tokens")
+    return own.unionByName(answers, allowMissingColumns=True).groupBy("block").applyInArrow(add, SCORES) \
+        .select("doc_id", "n_tokens", "n_known", F.lit(known).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def score_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -169,7 +169,7 @@ def test_word_probabilities_add_up_to_one():
     block = word_model.Block()
     for i in range(20):
         block.add(i, True, words(i, 30).encode())
-    payloads = block.payloads(0, 1).to_pylist()
+    payloads = [p for p in block.payloads(0, 1).to_pylist() if p["bucket"] is not None]
     seated = word_model.Words(payloads)
     random = np.random.default_rng(5)
     for _ in range(3):
@@ -181,6 +181,19 @@ def test_word_probabilities_add_up_to_one():
     assert root.sum() + unseen == pytest.approx(1)
 
 
+def test_a_frequent_word_reaches_its_partition_as_counts():
+    """Neither its tokens nor the documents' ids travel to the partitions of the words."""
+    sizes = []
+    for documents in (10, 1000):
+        block = word_model.Block()
+        for i in range(documents):
+            block.add(i, True, b"the cat the dog " * 20)
+        rows = [p for p in block.payloads(0, 4).to_pylist() if p["bucket"] is not None]
+        assert not any(p["doc_ids"] for p in rows)
+        sizes.append(sum(len(word_model.unpacked(p["contexts"], np.uint16)) for p in rows))
+    assert sizes[0] == sizes[1]
+
+
 def test_preferences_share_the_prompt_and_mask_it(spark, tokenizer_folder):
     # Made-up chat turns.
     left = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello"), (1, 2, "user", "Sum?"), (1, 3, "assistant", "Four"),
