@@ -2,14 +2,14 @@
 
 Every context is a restaurant of a Chinese-restaurant process: words are dishes, tokens are
 customers, and each table sends one customer to the parent restaurant, which is a shorter
-context. Contexts that end in the same letters share a parent, and all parents share the root
-over single words. Seatings are drawn by Gibbs sampling and the predictive probabilities of
+context. Every previous word is a context of its own; those that end in the same two bytes share a
+parent, and all parents share the root over single words. Seatings are drawn by Gibbs sampling and the predictive probabilities of
 several draws are averaged.
 
 The work is spread by word, but tokens stay with their documents: a block of documents sends each
 (word, context) once, with its count, and gets its probability back. A partition adds up the counts
-as they arrive, so a frequent word takes no more memory than the contexts it occurs in. Only the
-restaurants' totals, a bounded table, are shared between partitions.
+as they arrive, so a frequent word takes no more memory than the contexts it occurs in. The
+restaurants' totals are a table spread by restaurant: partitions and blocks ask for those they need.
 """
 
 from __future__ import annotations
@@ -29,10 +29,9 @@ from pyspark.sql import functions as F
 
 from eventflow.llm.frames import crc_modulo, on_arrow, read, stored
 
-#: Restaurants: one for each (ending, hash) of the word before, one for each ending, the root.
-ENDINGS = 256
-CONTEXTS = ENDINGS * 256
-ROOT = CONTEXTS + ENDINGS
+#: Restaurant of the root. The upper 16 bits of the others are the ending, the lower 48 the word's hash, or
+#: zeros for the ending's own restaurant.
+ROOT = np.uint64(2 ** 64 - 1)
 #: Concentration of the contexts, the endings and the root.
 STRENGTHS = (5.0, 5.0, 1.0)
 BURN_IN = 2
@@ -49,26 +48,49 @@ ADD_UP_FROM = 1_000_000
 END = b" "
 START = b"  "
 
-#: Counts for a bucket, or (without a bucket) a block's documents and their tokens.
-PAYLOAD = ("bucket int, block long, words binary, uses binary, contexts binary, counts binary, "
-           "doc_ids array<long>, lengths binary, tokens binary")
-#: Answer of a bucket to a block: training tokens of each word, probability of each (word, context).
-ANSWER = "bucket int, block long, seen binary, modelled binary"
+#: Counts for a bucket, or (without a bucket) a block's documents and their tokens, or its questions.
+PAYLOAD = ("bucket int, block long, words binary, uses binary, contexts binary, places binary, counts binary, "
+           "doc_ids array<long>, lengths binary, tokens binary, owner int")
+#: A part of the totals of an owner's restaurants, from one that asks for their sums, or from nobody.
+SHARE = "owner int, asker long, contexts binary, customers binary, tables binary"
+SUMS = "asker long, owner int, customers binary, tables binary"
+#: Answer of a bucket to a block: training tokens of each word; for each (word, context), the customers
+#: left after discounts and the probability in the parent restaurant.
+ANSWER = "bucket int, block long, seen binary, left binary, parent binary"
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 def packed(values: np.ndarray) -> bytes:
-    return zstandard.compress(values.tobytes(), 1)
+    """Compressed with all first bytes together, all second bytes, and so on: high bytes are alike."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return zstandard.compress(planes.tobytes(), 1)
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), kind)
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def context_of(word: bytes, digest: int) -> int:
     """The restaurant of the tokens after a word."""
-    ending = xxhash.xxh32_intdigest(word[-2:]) % ENDINGS
-    return ending * (CONTEXTS // ENDINGS) + digest % (CONTEXTS // ENDINGS)
+    return int.from_bytes(word[-2:], "big") << 48 | (digest >> 16 or 1)
+
+
+def owners_of(restaurants: np.ndarray, owners: int) -> tuple[np.ndarray, np.ndarray]:
+    """The restaurants' places in order of their owners, and where each owner's begin and end."""
+    owner = ((restaurants * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(owners)
+    order = np.argsort(owner, kind="stable")
+    return order, np.searchsorted(owner[order], np.arange(owners + 1))
+
+
+def batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(zip(*rows), schema)], schema=schema)
+
+
+def arrow(schema: str) -> pa.Schema:
+    kinds = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "binary": pa.binary(),
+             "array<long>": pa.list_(pa.int64())}
+    return pa.schema([(name, kinds[kind]) for name, kind in map(str.split, schema.split(", "))])
 
 
 class Block:
@@ -98,35 +120,40 @@ class Block:
         A token is the place of its (word, context) in the order of bucket, word and context.
         """
         digests = np.fromiter((xxhash.xxh64_intdigest(w) for w in self.number), np.uint64, len(self.number))
-        contexts = np.fromiter((context_of(w, int(h) >> 32) for w, h in zip(self.number, digests)),
-                               np.uint16, len(self.number))
+        contexts = np.fromiter((context_of(w, int(h)) for w, h in zip(self.number, digests)),
+                               np.uint64, len(self.number))
         digests >>= np.uint64(16)
         lengths = np.array([len(p) - 1 for p in self.words], np.uint32)
         word = np.concatenate([p[1:] for p in self.words])
-        before = np.concatenate([contexts[p[:-1]] for p in self.words])
+        contexts, place = np.unique(contexts, return_inverse=True)
+        order, owner_ends = owners_of(contexts, buckets)
+        asked_at = np.empty(len(order), np.uint32)
+        asked_at[order] = np.arange(len(order))
+        before = np.concatenate([place[p[:-1]] for p in self.words])
 
         bucket = (digests % np.uint64(buckets)).astype(np.int64)
         by_bucket = np.lexsort((digests, bucket))
         rank = np.empty(len(digests), np.int64)
         rank[by_bucket] = np.arange(len(digests))
-        pairs, tokens = np.unique((rank[word] << 16) | before, return_inverse=True)
+        pairs, tokens = np.unique((rank[word] << 32) | before, return_inverse=True)
         counts = np.bincount(tokens, np.repeat(self.training, lengths), len(pairs)).astype(np.uint32)
-        uses = np.bincount(pairs >> 16, minlength=len(digests)).astype(np.uint32)
-        before = (pairs & 0xFFFF).astype(np.uint16)
+        uses = np.bincount(pairs >> 32, minlength=len(digests)).astype(np.uint32)
+        before = (pairs & 0xFFFFFFFF).astype(np.uint32)
         # The start of a document is a context and never a token.
         by_bucket, uses = by_bucket[uses > 0], uses[uses > 0]
         word_ends = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1))
         pair_ends = np.r_[0, np.cumsum(uses, dtype=np.int64)][word_ends]
-        rows = [(None, block, None, packed(uses), None, None, self.doc_ids, packed(lengths),
-                 packed(tokens.astype(np.uint32)))]
+        rows = [(None, block, None, packed(uses), None, packed(asked_at[before]), None, self.doc_ids, packed(lengths),
+                 packed(tokens.astype(np.uint32)), None)]
         for b in range(buckets):
-            w, t = slice(*word_ends[b:b + 2]), slice(*pair_ends[b:b + 2])
+            w, t, o = (slice(*ends[b:b + 2]) for ends in (word_ends, pair_ends, owner_ends))
             if w.start < w.stop:
-                rows.append((b, block, packed(digests[by_bucket[w]]), packed(uses[w]), packed(before[t]),
-                             packed(counts[t]), None, None, None))
-        kinds = (pa.int32(), pa.int64(), *[pa.binary()] * 4, pa.list_(pa.int64()), *[pa.binary()] * 2)
-        names = [f.split()[0] for f in PAYLOAD.split(", ")]
-        return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*rows), kinds)], names=names)
+                own, places = np.unique(before[t], return_inverse=True)
+                rows.append((b, block, packed(digests[by_bucket[w]]), packed(uses[w]), packed(contexts[own]),
+                             packed(places.astype(np.uint32)), packed(counts[t]), None, None, None, None))
+            if o.start < o.stop:
+                rows.append((None, block, None, None, packed(contexts[order[o]]), *[None] * 5, b))
+        return batch_of(rows, arrow(PAYLOAD))
 
 
 def spread(docs: DataFrame, training: Column, buckets: int) -> DataFrame:
@@ -152,7 +179,7 @@ def spread(docs: DataFrame, training: Column, buckets: int) -> DataFrame:
 
 @dataclass
 class Totals:
-    """Customers and tables of every restaurant, training tokens and words, and discounts."""
+    """Customers and tables of a partition's restaurants, training tokens and words, and discounts."""
 
     customers: np.ndarray
     tables: np.ndarray
@@ -179,48 +206,60 @@ def seat(customers: np.ndarray, new: np.ndarray, discount: float, random: np.ran
     return tables
 
 
-def discount(counts: np.ndarray) -> float:
-    """From the numbers of dishes with one and with two customers."""
-    once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
+def rare(counts: np.ndarray) -> tuple[int, int]:
+    """The numbers of dishes with one and with two customers."""
+    return np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
+
+
+def discount(once: int, twice: int) -> float:
     return float(np.clip((once + 0.5) / (once + 2 * twice + 1), 0.05, 0.95))
 
 
-def keys_of(payload: dict) -> np.ndarray:
-    """Word and context of each count, as one number."""
-    return (np.repeat(unpacked(payload["words"], np.uint64), unpacked(payload["uses"], np.uint32))
-            << np.uint64(16)) | unpacked(payload["contexts"], np.uint16)
+def keys_of(payload: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash of word and context for each count, the word and the context."""
+    words = np.repeat(unpacked(payload["words"], np.uint64), unpacked(payload["uses"], np.uint32))
+    contexts = unpacked(payload["contexts"], np.uint64)[unpacked(payload["places"], np.uint32)]
+    return words * np.uint64(0x9E3779B97F4A7C15) + contexts, words, contexts
 
 
-def add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Each key once, in ascending order, with the sum of its counts."""
-    keys, counts = (np.concatenate(p) for p in zip(*parts))
+def add_up(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Each key once, in ascending order, with its word and context and the sum of its counts."""
+    keys, words, contexts, counts = (np.concatenate(p) for p in zip(*parts))
     order = np.argsort(keys)
     keys = keys[order]
     starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    return keys[starts], np.add.reduceat(counts[order], starts, dtype=np.int64)
+    first = order[starts]
+    return keys[starts], words[first], contexts[first], np.add.reduceat(counts[order], starts, dtype=np.int64)
 
 
 class Words:
     """The counts of a partition's words and the seating of their customers."""
 
     def __init__(self, payloads: Iterable[dict]) -> None:
-        parts: list[tuple[np.ndarray, np.ndarray]] = []
+        parts: list[tuple[np.ndarray, ...]] = []
         for p in payloads:
-            parts.append((keys_of(p), unpacked(p["counts"], np.uint32)))
+            parts.append((*keys_of(p), unpacked(p["counts"], np.uint32)))
             # Adding up whenever the new counts outnumber the sums bounds memory by the sums.
-            if sum(len(k) for k, _ in parts[1:]) > max(len(parts[0][0]), ADD_UP_FROM):
+            if sum(len(part[0]) for part in parts[1:]) > max(len(parts[0][0]), ADD_UP_FROM):
                 parts = [add_up(parts)]
-        keys, self.counts = add_up(parts)
-        self.entries = keys.view(np.int64)
-        self.context = self.entries & 0xFFFF
+        self.keys, words, contexts, counts = add_up(parts)
         # An entry of an ending covers the entries of its contexts, one of the root those of a word.
-        endings = keys >> np.uint64(8)
+        endings = (words << np.uint64(16)) | (contexts >> np.uint64(48))
+        order = np.argsort(endings)
+        self.place = np.empty(len(order), np.int64)
+        self.place[order] = np.arange(len(order))
+        self.counts, contexts, endings = counts[order], contexts[order], endings[order]
         self.ending_starts = np.flatnonzero(np.r_[True, endings[1:] != endings[:-1]])
         self.to_ending = np.cumsum(np.r_[False, endings[1:] != endings[:-1]])
-        self.ending = CONTEXTS + (endings[self.ending_starts] & np.uint64(0xFF)).astype(np.int64)
-        words = keys[self.ending_starts] >> np.uint64(16)
+        words = endings[self.ending_starts] >> np.uint64(16)
         self.word_starts = np.flatnonzero(np.r_[True, words[1:] != words[:-1]])
         self.to_word = np.cumsum(np.r_[False, words[1:] != words[:-1]])
+        contexts, self.context = np.unique(contexts, return_inverse=True)
+        above, self.ending = np.unique(endings[self.ending_starts] << np.uint64(48), return_inverse=True)
+        self.ending += len(contexts)
+        #: The contexts, then the endings, then the root.
+        self.restaurants = np.r_[contexts, above, ROOT]
+        self.levels = np.repeat([0, 1, 2], [len(contexts), len(above), 1])
         self.uses = np.add.reduceat(np.add.reduceat(self.counts, self.ending_starts), self.word_starts)
         self.tables = [(self.counts > 0).astype(np.int64), None, None]
         self.tables[1] = (np.add.reduceat(self.tables[0], self.ending_starts) > 0).astype(np.int64)
@@ -230,21 +269,38 @@ class Words:
         return [self.counts, np.add.reduceat(self.tables[0], self.ending_starts),
                 np.add.reduceat(self.tables[1], self.word_starts)]
 
-    def totals(self, times: int = 1) -> Totals:
-        """This partition's part of the totals, scaled up ``times``."""
-        customers, tables = np.zeros(ROOT + 1), np.zeros(ROOT + 1)
-        own = self.customers()
-        for restaurant, c, t in zip((self.context, self.ending, np.full(len(self.uses), ROOT)), own, self.tables):
-            customers += np.bincount(restaurant, c, ROOT + 1)
-            tables += np.bincount(restaurant, t, ROOT + 1)
-        return Totals(customers * times, tables * times, int(self.uses.sum()) * times,
-                      np.count_nonzero(self.uses) * times, tuple(map(discount, own)))
+    def find(self, payload: dict) -> np.ndarray:
+        """The entry of each count of a payload."""
+        return self.place[np.searchsorted(self.keys, keys_of(payload)[0])]
+
+    def places(self) -> tuple[np.ndarray, np.ndarray, int]:
+        """The restaurant of every entry, by level."""
+        return self.context, self.ending, len(self.restaurants) - 1
+
+    def totals(self) -> Totals:
+        """This partition's part of the totals."""
+        n, own = len(self.restaurants), self.customers()
+        places = [np.broadcast_to(p, len(c)) for p, c in zip(self.places(), own)]
+        customers, tables = (sum(np.bincount(p, v, n) for p, v in zip(places, values)) for values in (own, self.tables))
+        return Totals(customers, tables, int(self.uses.sum()), np.count_nonzero(self.uses),
+                      tuple(discount(*rare(c)) for c in own))
+
+    def grown(self, start: Totals, own: Totals) -> Totals:
+        """The totals of all partitions, which were ``start`` when this partition's were ``own``.
+
+        A partition holds a random part of the words, so its seating grows as the others' do.
+        """
+        now = self.totals()
+        sums = [[np.bincount(self.levels, v) for v in (t.customers, t.tables)] for t in (now, own)]
+        customers, tables = (a / np.maximum(b, 1) for a, b in zip(*sums))
+        return Totals(start.customers * customers[self.levels], start.tables * tables[self.levels],
+                      start.tokens, start.words, start.discounts)
 
     def predict(self, totals: Totals) -> list[np.ndarray]:
         """Probability of every entry's word in its context, its ending, and the root."""
         above = np.full(len(self.uses), 1 / (totals.words + 1))
         found: list[np.ndarray] = []
-        levels = zip((self.context, self.ending, ROOT), self.customers(), self.tables, totals.discounts, STRENGTHS)
+        levels = zip(self.places(), self.customers(), self.tables, totals.discounts, STRENGTHS)
         for spread_from, (place, customers, tables, d, strength) in zip((None, self.to_word, self.to_ending),
                                                                         reversed(list(levels))):
             if spread_from is not None:
@@ -258,7 +314,7 @@ class Words:
         """Seats the customers of every dish anew, given the totals of all restaurants."""
         _, in_ending, in_root = self.predict(totals)
         parents = (in_ending[self.to_ending], in_root[self.to_word], np.full(len(self.uses), 1 / (totals.words + 1)))
-        for level, (place, parent) in enumerate(zip((self.context, self.ending, ROOT), parents)):
+        for level, (place, parent) in enumerate(zip(self.places(), parents)):
             d = totals.discounts[level]
             weight = (STRENGTHS[level] + d * totals.tables[place]) * parent
             self.tables[level] = seat(self.customers()[level], weight, d, random)
@@ -271,6 +327,44 @@ def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(i, 1).to_pylist()[0]
 
 
+def counts_of(blocks: DataFrame) -> DataFrame:
+    return blocks.where("bucket is not null").select("bucket", "block", "words", "uses", "contexts", "places", "counts")
+
+
+def shares(asker: int | None, restaurants: np.ndarray, customers: np.ndarray, tables: np.ndarray,
+           owners: int) -> Iterator[tuple]:
+    """A row of ``SHARE`` for each owner of some of the restaurants."""
+    order, ends = owners_of(restaurants, owners)
+    for owner, (start, end) in enumerate(itertools.pairwise(ends)):
+        if start < end:
+            yield owner, asker, *(packed(v[order[start:end]]) for v in (restaurants, customers, tables))
+
+
+def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sums over all shares of an owner's restaurants, for each one that asked, in the order asked."""
+    rows = list(rows_of(batches))
+    if not rows:
+        return
+    asked = [unpacked(r["contexts"], np.uint64) for r in rows]
+    restaurants, at = np.unique(np.concatenate(asked), return_inverse=True)
+    sums = [np.bincount(at, np.concatenate([unpacked(r[k], float) if r[k] else np.zeros(len(a))
+                                            for r, a in zip(rows, asked)])) for k in ("customers", "tables")]
+    ends = np.cumsum([len(a) for a in asked])
+    for row, own, end in zip(rows, asked, ends):
+        if row["asker"] is not None:
+            yield batch_of([(row["asker"], row["owner"], *(packed(s[at[end - len(own):end]]) for s in sums))], arrow(SUMS))
+
+
+def received(sums: list[dict], restaurants: np.ndarray, owners: int) -> list[np.ndarray]:
+    """Customers and tables of the restaurants from the owners' answers."""
+    order, found = owners_of(restaurants, owners)[0], []
+    for name in ("customers", "tables"):
+        values = np.empty(len(restaurants))
+        values[order] = np.concatenate([unpacked(r[name], float) for r in sorted(sums, key=lambda r: r["owner"])])
+        found.append(values)
+    return found
+
+
 def score(docs: DataFrame, training: Column) -> DataFrame:
     """Scores every document with a model of those for which ``training`` is true.
 
@@ -283,71 +377,87 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(LEAST_PARTITIONS, -(-size // PARTITION_BYTES))
     blocks = spread(docs, training, buckets)
-    counts = blocks.where("bucket is not null").select("bucket", "block", "words", "uses", "contexts", "counts") \
-        .repartitionById(buckets, F.col("bucket"))
+    counts = counts_of(blocks).repartitionById(buckets, F.col("bucket"))
 
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each partition holds a random part of the words, so its own totals start the sampler."""
+        """Each partition's part of the totals, with one table for each dish."""
         payloads = rows_of(batches)
         first = next(payloads, None)
         if first is None:
             return
-        words, random = Words(itertools.chain([first], payloads)), np.random.default_rng(first["bucket"])
-        for _ in range(BURN_IN):
-            words.sweep(words.totals(buckets), random)
+        words = Words(itertools.chain([first], payloads))
         own = words.totals()
-        slots = np.r_[np.arange(ROOT + 1), ROOT + 1, ROOT + 2, ROOT + 3, ROOT + 4]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(slots), pa.array(np.r_[own.customers, own.tokens, np.array(own.discounts) * own.tokens]),
-             pa.array(np.r_[own.tables, own.words, 0, 0, 0])], names=["slot", "customers", "tables"])
-
-    rows = on_arrow(counts, begin, "slot long, customers double, tables double") \
-        .groupBy("slot").agg(F.sum("customers"), F.sum("tables")).toPandas().sort_values("slot").to_numpy()
-    if not len(rows):
+        numbers = [own.tokens, own.words, *itertools.chain(*map(rare, words.customers()))]
+        yield batch_of([(None, first["bucket"], None, None, None, numbers),
+                        *((*row, None) for row in shares(first["bucket"], words.restaurants, own.customers,
+                                                         own.tables, buckets))], arrow(SHARE + ", numbers array<long>"))
+
+    started = stored(on_arrow(counts, begin, SHARE + ", numbers array<long>"))
+    numbers = [r.numbers for r in started.where("owner is null").select("numbers").collect()]
+    if not numbers:
         return docs.sparkSession.createDataFrame([], SCORES).withColumn("train_tokens", F.lit(0))
-    known = int(rows[ROOT + 1, 1])
-    totals = Totals(rows[:ROOT + 1, 1], rows[:ROOT + 1, 2], known, int(rows[ROOT + 1, 2]),
-                    tuple(np.clip(rows[ROOT + 2:, 1] / max(known, 1), 0.05, 0.95)))
-    shared = docs.sparkSession.sparkContext.broadcast(totals)
+    known, n_words, *rares = map(sum, zip(*numbers))
+    discounts = tuple(discount(*rares[i:i + 2]) for i in (0, 2, 4))
+    started = started.where("owner is not null").drop("numbers")
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Answers every block; the questions wait on disk until all counts are added up."""
         with tempfile.TemporaryFile() as questions:
+            sums: list[dict] = []
+
             def noted() -> Iterator[dict]:
                 for row in rows_of(batches):
-                    pickle.dump({k: v for k, v in row.items() if k != "counts"}, questions)
+                    if row["owner"] is not None:
+                        sums.append(row)
+                        continue
+                    pickle.dump({k: row[k] for k in ("bucket", "block", "words", "uses", "contexts", "places")}, questions)
                     yield row
 
             payloads = noted()
             first = next(payloads, None)
             if first is None:
                 return
-            totals = shared.value
             words, random = Words(itertools.chain([first], payloads)), np.random.default_rng(first["bucket"])
-            mean = np.zeros(len(words.entries))
+            own, (customers, tables) = words.totals(), received(sums, words.restaurants, buckets)
+            start = Totals(customers, tables, known, n_words, discounts)
+            seated, parent = np.zeros(len(words.counts)), np.zeros(len(words.counts))
             for draw in range(BURN_IN + DRAWS):
-                words.sweep(totals, random)
+                words.sweep(words.grown(start, own), random)
                 if draw >= BURN_IN:
-                    mean += words.predict(totals)[0] / DRAWS
-            keys, seen = words.entries.view(np.uint64), words.uses[words.to_word][words.to_ending]
+                    seated += words.tables[0] / DRAWS
+                    parent += words.predict(words.grown(start, own))[1][words.to_ending] / DRAWS
+            left = words.counts - discounts[0] * seated
+            more = np.bincount(words.context, seated - (words.counts > 0))
+            at = np.flatnonzero(more > 0)
+            schema = arrow(f"{ANSWER}, {SHARE}")
+            if len(at):
+                yield batch_of([(*[None] * 5, *row) for row in shares(
+                    None, words.restaurants[at], np.zeros(len(at)), more[at], buckets)], schema)
+            seen = words.uses[words.to_word][words.to_ending]
             end = questions.tell()
             questions.seek(0)
             while questions.tell() < end:
                 p = pickle.load(questions)
-                at = np.searchsorted(keys, keys_of(p))
-                uses = unpacked(p["uses"], np.uint32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([p["bucket"]], pa.int32()), pa.array([p["block"]], pa.int64()),
-                     pa.array([packed(seen[at[np.cumsum(uses) - uses]])], pa.binary()),
-                     pa.array([packed(mean[at].astype(np.float32))], pa.binary())],
-                    names=[f.split()[0] for f in ANSWER.split(", ")])
+                at, uses = words.find(p), unpacked(p["uses"], np.uint32)
+                yield batch_of([(p["bucket"], p["block"], packed(seen[at[np.cumsum(uses) - uses]]),
+                                 packed(left[at].astype(np.float32)), packed(parent[at].astype(np.float32)),
+                                 *[None] * 5)], schema)
 
     def add(block: pa.Table) -> pa.Table:
         """Sums over the tokens of each document of a block."""
-        own, *answers = sorted(block.to_pylist(), key=lambda r: -1 if r["bucket"] is None else r["bucket"])
+        rows = block.to_pylist()
+        own = next(r for r in rows if r["tokens"] is not None)
+        answers = sorted((r for r in rows if r["bucket"] is not None), key=lambda r: r["bucket"])
+        sums = sorted((r for r in rows if r["owner"] is not None), key=lambda r: r["owner"])
         seen = np.repeat(np.concatenate([unpacked(a["seen"], np.int64) for a in answers]),
                          unpacked(own["uses"], np.uint32))
-        modelled = np.log10(np.concatenate([unpacked(a["modelled"], np.float32) for a in answers]), dtype=float)
+        left, parent = (np.concatenate([unpacked(a[k], np.float32) for a in answers]).astype(float)
+                        for k in ("left", "parent"))
+        context = unpacked(own["places"], np.uint32)
+        customers, tables = (np.concatenate([unpacked(r[k], float) for r in sums])[context]
+                             for k in ("customers", "tables"))
+        strength = STRENGTHS[0]
+        modelled = np.log10((left + (strength + discounts[0] * tables) * parent) / (strength + customers))
         base = np.log10((seen + 0.5) / (known + 0.5 * (n_words + 1)))
         tokens, lengths = unpacked(own["tokens"], np.uint32), unpacked(own["lengths"], np.uint32)
         starts = np.cumsum(lengths, dtype=np.int64) - lengths
@@ -355,10 +465,20 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
         return pa.table([pa.array(own["doc_ids"], pa.int64()), pa.array(lengths.astype(np.int64)), *map(pa.array, sums)],
                         names=[f.split()[0] for f in SCORES.split(", ")])
 
-    n_words = totals.words
-    answers = on_arrow(counts, finish, ANSWER)
-    own = blocks.where("bucket is null").select("bucket", "block", "uses", "doc_ids", "lengths", "tokens")
-    return own.unionByName(answers, allowMissingColumns=True).groupBy("block").applyInArrow(add, SCORES) \
+    def sums_of(parts: DataFrame) -> DataFrame:
+        return on_arrow(parts.repartitionById(buckets, F.col("owner")), sum_up, SUMS)
+
+    totals = sums_of(started).withColumn("bucket", F.col("asker").cast("int")).drop("asker")
+    finished = stored(on_arrow(counts_of(blocks).unionByName(totals, allowMissingColumns=True)
+                               .repartitionById(buckets, F.col("bucket")), finish, f"{ANSWER}, {SHARE}"))
+    names = [f.split()[0] for f in SHARE.split(", ")]
+    questions = blocks.where("owner is not null").select("owner", F.col("block").alias("asker"), "contexts")
+    of_blocks = sums_of(started.withColumn("asker", F.lit(None).cast("long"))
+                        .unionByName(finished.where("owner is not null").select(names))
+                        .unionByName(questions, allowMissingColumns=True)).withColumnRenamed("asker", "block")
+    own = blocks.where("tokens is not null").select("block", "uses", "places", "doc_ids", "lengths", "tokens")
+    return own.unionByName(finished.where("bucket is not null").drop(*names), allowMissingColumns=True) \
+        .unionByName(of_blocks, allowMissingColumns=True).groupBy("block").applyInArrow(add, SCORES) \
         .select("doc_id", "n_tokens", "n_known", F.lit(known).cast("long").alias("train_tokens"), "base_score", "score")
 
 

@@ -190,10 +190,18 @@ def test_a_frequent_word_reaches_its_partition_as_counts():
             block.add(i, True, b"the cat the dog " * 20)
         rows = [p for p in block.payloads(0, 4).to_pylist() if p["bucket"] is not None]
         assert not any(p["doc_ids"] for p in rows)
-        sizes.append(sum(len(word_model.unpacked(p["contexts"], np.uint16)) for p in rows))
+        sizes.append(sum(len(word_model.unpacked(p["places"], np.uint32)) for p in rows))
     assert sizes[0] == sizes[1]
 
 
+def test_every_previous_word_is_a_context_of_its_own():
+    block = word_model.Block()
+    block.add(1, True, " ".join(f"w{i}" for i in range(70_000)).encode())
+    seated = word_model.Words([p for p in block.payloads(0, 1).to_pylist() if p["bucket"] is not None])
+    # The start of the document is one more.
+    assert len(np.unique(seated.context)) == 70_001
+
+
 def test_preferences_share_the_prompt_and_mask_it(spark, tokenizer_folder):
     # Made-up chat turns.
     left = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello"), (1, 2, "user", "Sum?"), (1, 3, "assistant", "Four"),
