@@ -182,7 +182,7 @@ def value_count_window_join_stream(spark: SparkSession, folder: str, left_source
                 checkpoint=f"{base}/checkpoint", stop_after_batches=stop_after_batches)
     provisional = write_json_lines(join(arrival_join.waiting_rows(spark, batches, both.schema)),
                                    f"{base}/provisional/{uuid.uuid4().hex}", read_back=True)
-    paths = [f"{attempt}/pairs" for attempt in commits.all_attempts(spark, batches)]
+    paths = arrival_join.pair_folders(spark, batches)
     if not paths:
         return provisional
     return spark.read.schema(provisional.schema).options(**JSON_OPTIONS).json(paths).unionByName(provisional)

@@ -5,8 +5,9 @@ have passed its time. Until then it waits in a table that each micro-batch write
 with the single rows of open panes. The pairs are therefore the same for any micro-batches. Rows
 still waiting when a run ends are paired provisionally, and the next run replaces those pairs.
 
-Each side must bring its rows in order of ``ingested_at``, as a collector's files do; a row behind
-the time that both sides have passed is then a second delivery and is dropped.
+Second deliveries are told by ``side`` and ``seq`` from all rows stored so far. A new row behind the
+time that both sides have passed changes panes already written: its micro-batch then pairs all stored
+rows again, and its pairs replace those of the batches before it.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from eventflow.streaming import commits
 
 CLOCK = "ingested_at"
 ORDER = [CLOCK, "side", "seq"]
+#: Ends the name of an attempt whose pairs replace all earlier ones.
+WHOLE = "-whole"
 
 
 def _time() -> Column:
@@ -42,6 +45,22 @@ def waiting_rows(spark: SparkSession, folder: str, schema, before: int | None =
     return spark.read.schema(schema).parquet(f"{attempt}/waiting")
 
 
+def pair_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The folders of the pairs that hold."""
+    found = []
+    for attempt in commits.all_attempts(spark, folder):
+        found.append(f"{attempt}/pairs")
+        if attempt.endswith(WHOLE):
+            break
+    return found
+
+
+def stored_rows(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """Every row of the committed batches, each once."""
+    paths = [f"{attempt}/rows" for attempt in commits.all_attempts(spark, folder)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def pair_arrivals(folder: str, key: str, join: Callable[[DataFrame], DataFrame],
                   write: Callable[[DataFrame, str], object]) -> Callable[[DataFrame, int], None]:
     """A batch function for rows with ``side``, ``seq`` and ``ingested_at``.
@@ -55,12 +74,17 @@ def pair_arrivals(folder: str, key: str, join: Callable[[DataFrame], DataFrame],
             return
         waiting = waiting_rows(spark, folder, batch.schema, batch_id)
         passed = passed_by_both(waiting)
-        new = batch if passed is None else batch.where(F.coalesce(_time() >= passed, F.lit(True)))
-        rows = waiting.unionByName(new).persist()
+        before = stored_rows(spark, folder, batch.schema)
+        known = before.select(F.col("side").alias("_side"), F.col("seq").alias("_seq"))
+        new = batch.join(known, F.col("side").eqNullSafe(F.col("_side")) & F.col("seq").eqNullSafe(F.col("_seq")),
+                         "left_anti").persist()
+        late = passed is not None and not new.where(_time() < passed).isEmpty()
+        rows = (before if late else waiting).unionByName(new).persist()
         try:
             passed = passed_by_both(rows)
             due = F.lit(False) if passed is None else F.coalesce(_time() < passed, F.lit(False))
-            attempt = commits.new_attempt(folder, batch_id)
+            attempt = commits.new_attempt(folder, batch_id) + (WHOLE if late else "")
+            new.write.parquet(f"{attempt}/rows")
             write(join(rows.where(due)), f"{attempt}/pairs")
             open_panes = panes(rows.where(due), [key], time=CLOCK, order=ORDER,
                                copy_key=["side", "seq"]).where("not full")
@@ -68,6 +92,7 @@ def pair_arrivals(folder: str, key: str, join: Callable[[DataFrame], DataFrame],
                 .write.parquet(f"{attempt}/waiting")
         finally:
             rows.unpersist()
+            new.unpersist()
         commits.commit(spark, folder, batch_id, attempt)
 
     return run

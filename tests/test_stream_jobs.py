@@ -79,6 +79,16 @@ def test_value_join_stream_with_one_side_ahead(spark, sf001, tmp_path):
     compare(result, sf001, sj.VALUE_COUNT_WINDOW_JOIN_STREAM_SQL)
 
 
+def test_value_join_stream_with_files_out_of_arrival_order(spark, sf001, tmp_path):
+    """The newest right rows come first, so that later micro-batches change panes already written."""
+    source = split_table(os.path.join(sf001, "right_ticks.parquet"), str(tmp_path / "in"), 4)
+    for i, name in enumerate(sorted(os.listdir(source), reverse=True)):
+        os.utime(os.path.join(source, name), (1_700_000_000 + i, 1_700_000_000 + i))
+    result = sj.value_count_window_join_stream(spark, sf001, right_source=source,
+                                               out_dir=str(tmp_path / "run"), max_files=1)
+    compare(result, sf001, sj.VALUE_COUNT_WINDOW_JOIN_STREAM_SQL)
+
+
 def test_payload_dedup_stream_with_restart(spark, sf001, tmp_path):
     source = split_table(os.path.join(sf001, "messages.parquet"), str(tmp_path / "in"), 4)
     out = str(tmp_path / "run")
