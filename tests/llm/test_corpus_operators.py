@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import glob
 import os
@@ -202,6 +203,19 @@ def test_every_previous_word_is_a_context_of_its_own():
     assert len(np.unique(seated.context)) == 70_001
 
 
+def test_quality_rejects_base64_text_of_any_length():
+    # Made-up random bytes and sentences.
+    def encoded(size):
+        text, width = base64.b64encode(np.random.default_rng(size).bytes(size)), min(76, size // 60)
+        return b"\n".join(text[i:i + width] for i in range(0, size, width))[:size]
+
+    prose = words(3, 4000).encode()
+    texts = [encoded(1000), encoded(4000), encoded(16_000), prose[:10_000] + b"\n" + encoded(10_000)]
+    found = quality_rules.assess([*texts, prose[:10_000]])
+    assert not any(found["base_failed"])
+    assert found["kept"] == [False] * 4 + [True]
+
+
 def test_preferences_share_the_prompt_and_mask_it(spark, tokenizer_folder):
     # Made-up chat turns.
     left = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello"), (1, 2, "user", "Sum?"), (1, 3, "assistant", "Four"),
