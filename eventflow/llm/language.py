@@ -35,7 +35,7 @@ SCHEMA = "lang_pred string, score double, reliable boolean"
 def learn_samples(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, bytes]:
     """A bounded sample of each language's text, chosen by hash and alike on every run.
 
-    Rows without text or language are left out.
+    Rows without text or language are left out, and copies of a passage count once.
     """
     known = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")) \
         .where("lang is not null and length(text) > 0")
@@ -46,6 +46,7 @@ def learn_samples(docs: DataFrame, text: str = "text", lang: str = "lang") -> di
     order = Window.partitionBy("lang").orderBy("chance", "passage")
     rows = known.where(F.col("lang").isin(languages)) \
         .select("lang", passage.alias("passage"), F.xxhash64("text").alias("chance")) \
+        .groupBy("lang", "passage").agg(F.min("chance").alias("chance")) \
         .withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_DOCUMENTS) \
         .orderBy("lang", "place").collect()
     samples: dict[str, list[str]] = {}

@@ -216,6 +216,13 @@ def test_quality_rejects_base64_text_of_any_length():
     assert found["kept"] == [False] * 4 + [True]
 
 
+def test_copies_take_one_place_in_a_language_sample(spark):
+    # Made-up texts: five of them 500 times each.
+    texts = [words(i, 20) for i in range(5)] * 500 + [words(i, 20) for i in range(5, 100)]
+    sample = language.learn_samples(docs(spark, texts, lang="xx"))["xx"].decode().split("\n")
+    assert sorted(sample) == sorted(set(texts))
+
+
 def test_preferences_share_the_prompt_and_mask_it(spark, tokenizer_folder):
     # Made-up chat turns.
     left = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello"), (1, 2, "user", "Sum?"), (1, 3, "assistant", "Four"),
