@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
@@ -24,6 +25,18 @@ def micros_since_epoch(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", epoch(), ts)
 
 
+def as_micros(ts: Column, dtype: T.DataType) -> Column:
+    """A timestamp of either kind as microseconds since 1970."""
+    return micros_since_epoch(ts) if isinstance(dtype, T.TimestampNTZType) else F.unix_micros(ts)
+
+
+def from_micros(micros: int, dtype: T.DataType) -> Column:
+    """The constant timestamp of a number of microseconds since 1970, in no need of a time zone."""
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.timestamp_add("MICROSECOND", F.lit(micros), epoch())
+    return F.timestamp_micros(F.lit(micros))
+
+
 def floor_to(ts: Column, unit_us: int) -> Column:
     """``ts`` truncated to a whole multiple of ``unit_us`` microseconds."""
     us = micros_since_epoch(ts)

@@ -199,6 +199,18 @@ def _chain(time: str, keys: Sequence[str], ttl: int):
     return run
 
 
+def chain_passed(rows: DataFrame, keys: Sequence[str], *, time: str, order: Sequence[str],
+                 ttl_seconds: float, flag: str) -> DataFrame:
+    """The rows with ``flag`` by the fixed-wait chain, which starts for each key and ``_span`` from
+    a row passed at ``_span``."""
+    ship_package(rows.sparkSession)
+    schema = T.StructType(rows.schema.fields + [T.StructField("_passed", T.BooleanType())])
+    return (rows.repartition(*keys, "_span")
+            .sortWithinPartitions(*keys, "_span", *order)
+            .mapInArrow(_chain(time, keys, micros(ttl_seconds)), schema)
+            .withColumnRenamed("_passed", flag))
+
+
 def flag_fixed(df: DataFrame, keys: Sequence[str], *, time: str, order: Sequence[str],
                ttl_seconds: float, id_col: str, copy_key: Sequence[str] | None = None,
                flag: str = "kept", sliding_flag: str | None = None,
@@ -215,7 +227,6 @@ def flag_fixed(df: DataFrame, keys: Sequence[str], *, time: str, order: Sequence
     than a TTL - go through the chain, one span per group, streamed in sorted order with
     constant memory.
     """
-    ship_package(df.sparkSession)
     dtype = df.schema[time].dataType
     ttl = micros(ttl_seconds)
     keyed, missing = split_missing_ids(df, id_col, copy_key)
@@ -227,11 +238,7 @@ def flag_fixed(df: DataFrame, keys: Sequence[str], *, time: str, order: Sequence
     in_reach = elapsed(F.col("_span"), F.col(time), dtype) < F.lit(ttl)
     decided = keyed.where(in_reach).withColumn(flag, F.col("_start"))
     tail = keyed.where(~in_reach)
-    schema = T.StructType(tail.schema.fields + [T.StructField("_passed", T.BooleanType())])
-    chained = (tail.repartition(*keys, "_span")
-               .sortWithinPartitions(*keys, "_span", *order)
-               .mapInArrow(_chain(time, keys, ttl), schema)
-               .withColumnRenamed("_passed", flag))
+    chained = chain_passed(tail, keys, time=time, order=order, ttl_seconds=ttl_seconds, flag=flag)
     out = decided.unionByName(chained).drop("_span")
     missing = missing.withColumn(flag, F.lit(True))
     if sliding_flag:

@@ -5,8 +5,9 @@ stateful rule, and appends what it emits to a file sink; the checkpoint makes st
 restarts lose and repeat nothing. Run with ``available_now`` the stream drains what is
 there and stops; the same function with a processing-time trigger keeps running.
 
-Tick streams run on the arrival clock: time is ``ingested_at`` and order is ``seq``, so the
-result is the same for any micro-batch sizes. Every ``*_stream`` function takes the
+Tick streams run on the arrival clock: time is ``ingested_at`` and order is ``seq``. Their rows are
+judged in a ledger (``eventflow.streaming.ledger``), so the result is the same for any micro-batches
+and for files in any order. Every ``*_stream`` function takes the
 folder of input tables and returns the sink read back as a table; ``source`` (a file or
 folder of the input) and ``out_dir`` can be given to run over other files or to resume.
 """
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.records import decode_utf8
@@ -32,11 +33,10 @@ from eventflow.session import run_dir
 from eventflow.sources.tables import TICK_COLUMNS, stream_table, table_path
 from eventflow.sources.text import JSON_OPTIONS, write_json_lines
 from eventflow.streaming import arrival_join, commits
-from eventflow.streaming.keyed import FIXED, SHARED, SLIDING, count_window_pairs, keyed_dedup
+from eventflow.streaming.ledger import FIXED, KEPT, NUMBER, NUMBERED, SLIDING, START, Ledger, Rule
 from eventflow.streaming.runner import StopRequest, drain, run_batches, start
 
 TTL_SECONDS = 60
-ARRIVAL = dict(time="ingested_at", order=["seq"])
 
 
 def _paths(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str, str]:
@@ -71,46 +71,60 @@ def _tick_stream(spark, folder, source, max_files, name="ticks"):
     return stream_table(spark, _source(folder, name, source), name, max_files)
 
 
-def _dedup_stream(spark: SparkSession, folder: str, name: str, *, rule: str, keys,
-                  flag=None, occurrence=None, out_columns=TICK_COLUMNS, source=None,
-                  out_dir=None, max_files=None, stop_after_batches=None) -> DataFrame:
-    ticks = _tick_stream(spark, folder, source, max_files)
-    emitted = keyed_dedup(ticks, keys, rule=rule, ttl_seconds=TTL_SECONDS, id_col="uuid",
-                          row_id=["seq"], action="action", flag=flag, occurrence=occurrence,
-                          out_columns=out_columns, **ARRIVAL)
-    out, ck = _paths(spark, name, out_dir)
-    return run_stream(spark, emitted, out, ck, stop_after_batches=stop_after_batches)
+def judged_rows(stream: DataFrame, rule: Rule, base: str, **run) -> DataFrame:
+    """Run a stream through a ledger in ``base``; every row that arrived, with its verdict."""
+    ledger = Ledger(stream.sparkSession, f"{base}/judged", stream.schema, rule)
+    run_batches(stream, ledger.add, checkpoint=f"{base}/checkpoint", **run)
+    return ledger.rows()
+
+
+def on_arrival(kind: str, key: list[str], order: tuple[str, ...] = ("seq",), **options) -> Rule:
+    """A rule for ticks on the arrival clock."""
+    return Rule(kind, key, "ingested_at", list(order), list(order), "uuid", **options)
+
+
+SLIDING_TICKS = on_arrival(SLIDING, ["uuid", "action"], ttl_seconds=TTL_SECONDS)
+FIXED_TICKS = on_arrival(FIXED, ["uuid", "action"], ttl_seconds=TTL_SECONDS)
+FIRST_SEEN = on_arrival(FIXED, ["uuid"], ttl_seconds=TTL_SECONDS)
+OCCURRENCES = on_arrival(NUMBERED, ["uuid"], ttl_seconds=TTL_SECONDS, within=("action",))
+FANNED_TICKS = on_arrival(SLIDING, ["uuid", "action"], ("seq", "pos"), ttl_seconds=TTL_SECONDS)
+WINDOWS = on_arrival(NUMBERED, ["uuid"])
+
+
+def _judged_ticks(spark: SparkSession, folder: str, name: str, rule: Rule, source=None, out_dir=None,
+                  max_files=None, stop_after_batches=None) -> DataFrame:
+    return judged_rows(_tick_stream(spark, folder, source, max_files), rule, out_dir or run_dir(spark, name),
+                       stop_after_batches=stop_after_batches)
 
 
 def ticks_sliding_ttl_dedup_stream(spark: SparkSession, folder: str, **kw) -> DataFrame:
     """Sliding 60 s de-duplication by (uuid, action) as a checkpointed stream."""
-    return _dedup_stream(spark, folder, "ticks_sliding_ttl_dedup_stream", rule=SLIDING,
-                         keys=["uuid", "action"], **kw)
+    return _judged_ticks(spark, folder, "ticks_sliding_ttl_dedup_stream", SLIDING_TICKS, **kw) \
+        .where(KEPT).select(TICK_COLUMNS)
 
 
 def ticks_shared_ttl_dedup_stream(spark: SparkSession, folder: str, **kw) -> DataFrame:
     """Shared-clock de-duplication per uuid as a checkpointed stream."""
-    return _dedup_stream(spark, folder, "ticks_shared_ttl_dedup_stream", rule=SHARED,
-                         keys=["uuid"], **kw)
+    return _judged_ticks(spark, folder, "ticks_shared_ttl_dedup_stream", OCCURRENCES, **kw) \
+        .where(KEPT).select(TICK_COLUMNS)
 
 
 def ticks_fixed_ttl_dedup_stream(spark: SparkSession, folder: str, **kw) -> DataFrame:
     """Fixed-wait de-duplication by (uuid, action) as a checkpointed stream."""
-    return _dedup_stream(spark, folder, "ticks_fixed_ttl_dedup_stream", rule=FIXED,
-                         keys=["uuid", "action"], **kw)
+    return _judged_ticks(spark, folder, "ticks_fixed_ttl_dedup_stream", FIXED_TICKS, **kw) \
+        .where(KEPT).select(TICK_COLUMNS)
 
 
 def ticks_first_seen_flag_stream(spark: SparkSession, folder: str, **kw) -> DataFrame:
     """Every tick with ``is_first`` (fixed 60 s memory per uuid) as a checkpointed stream."""
-    return _dedup_stream(spark, folder, "ticks_first_seen_flag_stream", rule=FIXED,
-                         keys=["uuid"], flag="is_first", **kw)
+    return _judged_ticks(spark, folder, "ticks_first_seen_flag_stream", FIRST_SEEN, **kw) \
+        .select(*TICK_COLUMNS, F.col(KEPT).alias("is_first"))
 
 
 def ticks_occurrence_count_stream(spark: SparkSession, folder: str, **kw) -> DataFrame:
     """Occurrence numbers per uuid activity span as a checkpointed stream."""
-    return _dedup_stream(spark, folder, "ticks_occurrence_count_stream", rule=SHARED,
-                         keys=["uuid"], occurrence="occurrence",
-                         out_columns=["seq", "uuid", "action", "ts"], **kw)
+    return _judged_ticks(spark, folder, "ticks_occurrence_count_stream", OCCURRENCES, **kw) \
+        .select("seq", "uuid", "action", "ts", F.col(NUMBER).alias("occurrence"))
 
 
 def click_impression_dedup_stream(spark: SparkSession, folder: str, source=None, out_dir=None,
@@ -119,44 +133,69 @@ def click_impression_dedup_stream(spark: SparkSession, folder: str, source=None,
     arrival clock."""
     ticks = _tick_stream(spark, folder, source, max_files)
     fanned = fan_out(ticks.select("seq", "uuid", "value", "ts", "action", "ingested_at"))
-    emitted = keyed_dedup(fanned, ["uuid", "action"], rule=SLIDING, time="ingested_at",
-                          order=["seq", "pos"], ttl_seconds=TTL_SECONDS, id_col="uuid",
-                          row_id=["seq", "pos"],
-                          out_columns=["seq", "pos", "uuid", "value", "ts", "action"])
-    out, ck = _paths(spark, "click_impression_dedup_stream", out_dir)
-    return run_stream(spark, emitted, out, ck, stop_after_batches=stop_after_batches)
+    return judged_rows(fanned, FANNED_TICKS, out_dir or run_dir(spark, "click_impression_dedup_stream"),
+                       stop_after_batches=stop_after_batches) \
+        .where(KEPT).select("seq", "pos", "uuid", "value", "ts", "action")
 
 
-def tick_count_window_sums_stream(spark: SparkSession, folder: str, source=None, out_dir=None,
-                                  max_files=None, stop_after_batches=None) -> DataFrame:
+def full_windows(rows: DataFrame, key: str, size: int, *parts: Column) -> DataFrame:
+    """The full count windows of numbered rows: ``key``, ``pane`` and ``parts``, aggregates over the
+    window's ``size`` rows. Incomplete windows have no row."""
+    pane = F.floor((F.col(NUMBER) - 1) / size).cast("long").alias("pane")
+    return rows.where(F.col(key).isNotNull()).groupBy(key, START, pane) \
+        .agg(F.count("*").alias("_rows"), *parts).where(F.col("_rows") == size).drop("_rows", START)
+
+
+def window_pairs(rows: DataFrame, key: str, size: int, carry: list[str]) -> DataFrame:
+    """``left`` and ``right`` structs of ``carry``: every pair of a left and a right row in a full window."""
+    side = lambda which: F.collect_list(F.when(F.col("side") == which, F.struct(*carry)))
+    both = full_windows(rows, key, size, side(LEFT).alias("lefts"), side(RIGHT).alias("rights"))
+    return both.select(key, F.explode("lefts").alias("left"), "rights").select(key, "left", F.explode("rights").alias("right"))
+
+
+def tick_count_window_sums_stream(spark: SparkSession, folder: str, **kw) -> DataFrame:
     """Count windows of two ticks per uuid as a checkpointed stream (arrival order)."""
-    ticks = _tick_stream(spark, folder, source, max_files).where(F.col("uuid").isNotNull())
-    p = count_window_pairs(ticks, ["uuid"], order=["seq"], carry=["seq", "ts", "value"])
-    sums = p.select("uuid", "pane", F.col("first.seq").alias("first_seq"),
-                    F.col("second.seq").alias("last_seq"), F.col("first.ts").alias("start_ts"),
-                    F.col("second.ts").alias("end_ts"),
-                    (F.col("first.value").cast("bigint") + F.col("second.value")).alias("value_sum"))
-    out, ck = _paths(spark, "tick_count_window_sums_stream", out_dir)
-    return run_stream(spark, sums, out, ck, stop_after_batches=stop_after_batches)
+    rows = _judged_ticks(spark, folder, "tick_count_window_sums_stream", WINDOWS, **kw)
+    return full_windows(
+        rows, "uuid", 2, F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
+        F.min_by("ts", "seq").alias("start_ts"), F.max_by("ts", "seq").alias("end_ts"),
+        F.sum("value").alias("value_sum"))
 
 
 def click_view_count_join_stream(spark: SparkSession, folder: str, source=None, out_dir=None,
                                  max_files=None, stop_after_batches=None) -> DataFrame:
     """Each uuid's clicks and views joined in count windows of two, as a checkpointed
     stream."""
-    ticks = _tick_stream(spark, folder, source, max_files)
-    both = (ticks.where(F.col("uuid").isNotNull() & F.col("action").isin("click", "view"))
+    both = (_tick_stream(spark, folder, source, max_files)
+            .where(F.col("uuid").isNotNull() & F.col("action").isin("click", "view"))
             .withColumn("side", F.when(F.col("action") == "click", LEFT).otherwise(RIGHT)))
-    p = count_window_pairs(both, ["uuid"], order=["seq"], carry=["side", "seq", "ts", "value"],
-                           side="side")
-    first_left = F.col("first.side") == LEFT
-    left = F.when(first_left, F.col("first")).otherwise(F.col("second"))
-    right = F.when(first_left, F.col("second")).otherwise(F.col("first"))
-    joined = p.select(left["seq"].alias("left_seq"), right["seq"].alias("right_seq"), "uuid",
-                      left["ts"].alias("ts"),
-                      (left["value"].cast("bigint") + right["value"]).alias("value"))
-    out, ck = _paths(spark, "click_view_count_join_stream", out_dir)
-    return run_stream(spark, joined, out, ck, stop_after_batches=stop_after_batches)
+    rows = judged_rows(both, WINDOWS, out_dir or run_dir(spark, "click_view_count_join_stream"),
+                       stop_after_batches=stop_after_batches)
+    return window_pairs(rows, "uuid", 2, ["seq", "ts", "value"]).select(
+        F.col("left.seq").alias("left_seq"), F.col("right.seq").alias("right_seq"), "uuid", "left.ts",
+        (F.col("left.value").cast("bigint") + F.col("right.value")).alias("value"))
+
+
+def value_count_window_join_timeout_stream(spark: SparkSession, folder: str, size: int = 3,
+                                           idle_seconds: float | None = 24 * 3600, left_source=None,
+                                           right_source=None, out_dir=None, max_files=None,
+                                           stop_after_batches=None) -> DataFrame:
+    """Job B as a checkpointed stream with count windows of ``size`` rows per value.
+
+    A window that its value's silence of ``idle_seconds`` leaves incomplete is given up, and its state
+    is released; without ``idle_seconds`` it waits forever. A full window emits every pair of a left
+    and a right row in it. Rows of a value are in order of arrival, left before right.
+    """
+    both = tag_sides(
+        stream_table(spark, _source(folder, "left_ticks", left_source), "left_ticks", max_files),
+        stream_table(spark, _source(folder, "right_ticks", right_source), "right_ticks", max_files))
+    rule = Rule(NUMBERED, ["value"], "ingested_at", ["ingested_at", "side", "seq"], ["side", "seq"], "value",
+                ttl_seconds=idle_seconds)
+    rows = judged_rows(both, rule, out_dir or run_dir(spark, "value_count_window_join_timeout_stream"),
+                       stop_after_batches=stop_after_batches)
+    pairs = window_pairs(rows, "value", size, ["seq", "producer", "uuid", "ts", "action"])
+    return pairs.select(F.col("left.seq").alias("left_seq"), F.col("right.seq").alias("right_seq"), "left.producer",
+                        "left.uuid", "left.ts", "left.action", (2 * F.col("value").cast("bigint")).alias("value"))
 
 
 def value_count_window_join_stream(spark: SparkSession, folder: str, left_source=None,
@@ -193,13 +232,11 @@ def kafka_payload_dedup_stream(spark: SparkSession, folder: str, source=None, ou
     """Producer retries dropped from the broker stream (same partition, key and payload
     within 60 s of record time), resumable after a stop."""
     messages = stream_table(spark, _source(folder, "messages", source), "messages", max_files)
-    emitted = keyed_dedup(retry_key(messages), ["_dk"], rule=SLIDING, time="timestamp",
-                          order=["offset"], ttl_seconds=TTL_SECONDS, id_col="value",
-                          row_id=["topic", "partition", "offset"],
-                          out_columns=["topic", "partition", "offset", "timestamp"],
-                          arrival_clock=False)
-    out, ck = _paths(spark, "kafka_payload_dedup_stream", out_dir)
-    return run_stream(spark, emitted, out, ck, stop_after_batches=stop_after_batches)
+    position = ["topic", "partition", "offset"]
+    retries = retry_key(messages).select(*position, "timestamp", F.when(F.col("value").isNotNull(), F.col("_dk")).alias("payload"))
+    rule = Rule(SLIDING, ["payload"], "timestamp", ["offset"], position, "payload", ttl_seconds=TTL_SECONDS, steady=False)
+    return judged_rows(retries, rule, out_dir or run_dir(spark, "kafka_payload_dedup_stream"),
+                       stop_after_batches=stop_after_batches).where(KEPT).select(*position, "timestamp")
 
 
 def kafka_string_ingest(spark: SparkSession, folder: str, source=None, out_dir=None,
@@ -256,14 +293,10 @@ def kafka_tick_click_dedup_stream(spark: SparkSession, folder: str, source=None,
     run_stream(spark, rejects, f"{base}/quarantine", f"{base}/quarantine_checkpoint",
                stop_after_batches=stop_after_batches)
     fanned = fan_out(valid.select("partition", "offset", "uuid", "value", "ts", "action"))
-    emitted = keyed_dedup(fanned, ["uuid", "action"], rule=SLIDING, time="ts",
-                          order=["ts", "partition", "offset", "pos"], ttl_seconds=TTL_SECONDS,
-                          id_col="uuid", row_id=["partition", "offset", "pos"],
-                          out_columns=["partition", "offset", "pos", "uuid", "value", "ts",
-                                       "action"],
-                          arrival_clock=False)
-    return run_stream(spark, emitted, f"{base}/out", f"{base}/checkpoint",
-                      stop_after_batches=stop_after_batches)
+    order = ["partition", "offset", "pos"]
+    rule = Rule(SLIDING, ["uuid", "action"], "ts", ["ts", *order], order, "uuid", ttl_seconds=TTL_SECONDS)
+    return judged_rows(fanned, rule, base, stop_after_batches=stop_after_batches) \
+        .where(KEPT).select(*order, "uuid", "value", "ts", "action")
 
 
 # How far event times of lines can run behind earlier lines; windows older than this
@@ -335,19 +368,18 @@ def dedup_drop_report_stream(spark: SparkSession, folder: str, source=None, out_
     snapshot.
     """
     ticks = _tick_stream(spark, folder, source, max_files)
-    flagged = keyed_dedup(ticks, ["uuid", "action"], rule=SLIDING, ttl_seconds=TTL_SECONDS,
-                          id_col="uuid", row_id=["seq"], flag="kept",
-                          out_columns=["action"], **ARRIVAL)
     base = out_dir or run_dir(spark, "dedup_drop_report_stream")
     snapshots = f"{base}/counters"
     schema = "action string, rows_in bigint, rows_kept bigint"
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def publish(verdicts: DataFrame, batch_id: int) -> None:
         if commits.attempt_of(spark, snapshots, batch_id):
             return
-        counts = batch.groupBy("action").agg(
-            F.count(F.lit(1)).alias("rows_in"),
-            F.count_if("kept").cast("bigint").alias("rows_kept"))
+        # A row judged again is no new row, and counts as kept only if it was not before.
+        before = F.col("kept_before")
+        counts = verdicts.groupBy("action").agg(
+            F.count_if(before.isNull()).alias("rows_in"),
+            F.sum(F.col(KEPT).cast("bigint") - F.coalesce(before, F.lit(False)).cast("bigint")).alias("rows_kept"))
         previous = _latest_snapshot(spark, snapshots, schema, before=batch_id)
         total = (previous.unionByName(counts)
                  .groupBy("action").agg(F.sum("rows_in").alias("rows_in"),
@@ -356,7 +388,8 @@ def dedup_drop_report_stream(spark: SparkSession, folder: str, source=None, out_
         total.write.parquet(attempt)
         commits.commit(spark, snapshots, batch_id, attempt)
 
-    run_batches(flagged, publish, checkpoint=f"{base}/checkpoint", stop_after_batches=stop_after_batches)
+    ledger = Ledger(spark, f"{base}/judged", ticks.schema, SLIDING_TICKS, publish)
+    run_batches(ticks, ledger.add, checkpoint=f"{base}/checkpoint", stop_after_batches=stop_after_batches)
     latest = _latest_snapshot(spark, snapshots, schema)
     return latest.select("action", "rows_in", "rows_kept",
                          (F.col("rows_in") - F.col("rows_kept")).alias("rows_dropped"))
@@ -393,6 +426,17 @@ OCCURRENCE_COUNT_STREAM_SQL = on_arrival_clock(dj.OCCURRENCE_COUNT_SQL)
 CLICK_IMPRESSION_DEDUP_STREAM_SQL = on_arrival_clock(dj.CLICK_IMPRESSION_DEDUP_SQL)
 TICK_COUNT_WINDOW_SUMS_STREAM_SQL = on_arrival_clock(cw.TICK_COUNT_WINDOW_SUMS_SQL)
 CLICK_VIEW_COUNT_JOIN_STREAM_SQL = on_arrival_clock(cw.CLICK_VIEW_COUNT_JOIN_SQL)
+#: Windows of three rows, given up after a day of silence.
+VALUE_COUNT_WINDOW_JOIN_TIMEOUT_STREAM_SQL = """
+WITH rows AS (SELECT DISTINCT 0 AS side, * FROM left_ticks UNION ALL SELECT DISTINCT 1 AS side, * FROM right_ticks),
+gaps AS (SELECT *, coalesce(ingested_at >= lag(ingested_at) OVER w + INTERVAL 24 HOUR, true) AS starts FROM rows
+         WINDOW w AS (PARTITION BY value ORDER BY ingested_at, side, seq)),
+spans AS (SELECT *, sum(starts::INT) OVER (PARTITION BY value ORDER BY ingested_at, side, seq) AS span FROM gaps),
+panes AS (SELECT *, (row_number() OVER (PARTITION BY value, span ORDER BY ingested_at, side, seq) - 1) // 3 AS pane FROM spans),
+full_panes AS (SELECT * FROM panes QUALIFY count(*) OVER (PARTITION BY value, span, pane) = 3)
+SELECT l.seq AS left_seq, r.seq AS right_seq, l.producer, l.uuid, l.ts, l.action, l.value::BIGINT + r.value AS value
+FROM full_panes l JOIN full_panes r USING (value, span, pane) WHERE l.side = 0 AND r.side = 1
+"""
 VALUE_COUNT_WINDOW_JOIN_STREAM_SQL = cw.VALUE_COUNT_WINDOW_JOIN_SQL.replace(
     "ORDER BY ts, side, seq", "ORDER BY ingested_at, side, seq")
 KAFKA_PAYLOAD_DEDUP_STREAM_SQL = KAFKA_PAYLOAD_DEDUP_SQL

@@ -44,6 +44,7 @@ SCHEMAS = {
     "left_ticks": TICK_SCHEMA,
     "right_ticks": TICK_SCHEMA,
     "messages": MESSAGE_SCHEMA,
+    "broker_ticks": MESSAGE_SCHEMA,
     "lines": LINE_SCHEMA,
 }
 

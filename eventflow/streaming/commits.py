@@ -18,6 +18,11 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    target, fs = _fs(spark, path)
+    return fs.exists(target)
+
+
 def _batches(spark: SparkSession, folder: str) -> list[int]:
     """Ids of the batches that have a folder, newest first."""
     root, fs = _fs(spark, folder)

@@ -108,12 +108,17 @@ class StopRequest:
 
 
 def run_batches(df: DataFrame, batch_function: Callable[[DataFrame, int], None], *, checkpoint: str,
-                output_mode: str = "append", stop_after_batches: int | None = None) -> None:
-    """Hand everything available now to ``batch_function``, or stop after some micro-batches."""
-    if stop_after_batches is None:
+                output_mode: str = "append", every: str | None = None, stop: StopRequest | None = None,
+                stop_after_batches: int | None = None) -> None:
+    """Hand a stream to ``batch_function``: everything available now, or, with ``every`` (such as
+    "10 seconds"), what has arrived since, again and again until a stop is requested.
+
+    A run ends early when ``stop`` is requested from any thread, or after some micro-batches.
+    """
+    if every is None and stop is None and stop_after_batches is None:
         drain(df, checkpoint=checkpoint, output_mode=output_mode, foreach_batch=batch_function)
         return
-    query = start(df, checkpoint=checkpoint, output_mode=output_mode, foreach_batch=batch_function)
-    stop = StopRequest()
+    stop = stop or StopRequest()
+    query = start(df, checkpoint=checkpoint, output_mode=output_mode, processing_time=every, foreach_batch=batch_function)
     stop.attach(df.sparkSession, query, after_batches=stop_after_batches)
     stop.wait_and_stop(df.sparkSession, query)

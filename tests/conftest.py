@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
@@ -10,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["ticks", "left_ticks", "right_ticks", "messages", "lines"]
+TABLES = ["ticks", "left_ticks", "right_ticks", "messages", "broker_ticks", "lines"]
 
 
 def data_dir() -> str:
@@ -39,6 +40,11 @@ def sf001() -> str:
     return os.path.join(data_dir(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def tiny() -> str:
+    return os.path.join(data_dir(), "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_dir(), "odd")
@@ -63,7 +69,8 @@ def _normal(df: pd.DataFrame) -> pd.DataFrame:
                 col = col.dt.tz_convert("UTC").dt.tz_localize(None)
             out[c] = col.astype("datetime64[us]")
         elif out[c].dtype == object:
-            out[c] = out[c].map(lambda v: bytes(v) if isinstance(v, (bytearray, memoryview)) else v)
+            out[c] = out[c].map(lambda v: bytes(v) if isinstance(v, (bytearray, memoryview))
+                                else pd.Timestamp(v) if isinstance(v, datetime.date) else v)
     return out
 
 
