@@ -7,16 +7,14 @@ parent, and all parents share the root over single words. Seatings are drawn by
 several draws are averaged.
 
 The work is spread by word, but tokens stay with their documents: a block of documents sends each
-(word, context) once, with its count, and gets its probability back. A partition adds up the counts
-as they arrive, so a frequent word takes no more memory than the contexts it occurs in. The
-restaurants' totals are a table spread by restaurant: partitions and blocks ask for those they need.
+(word, context) once, with its count, and gets its averaged probability back. A partition adds up the
+counts as they arrive, so a frequent word takes no more memory than the contexts it occurs in. The
+restaurants' totals are a table spread by restaurant: partitions ask for those they need.
 """
 
 from __future__ import annotations
 
 import itertools
-import pickle
-import tempfile
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -48,15 +46,16 @@ ADD_UP_FROM = 1_000_000
 END = b" "
 START = b"  "
 
-#: Counts for a bucket, or (without a bucket) a block's documents and their tokens, or its questions.
+#: Counts for a bucket, or (without a bucket) a block's documents and their tokens.
 PAYLOAD = ("bucket int, block long, words binary, uses binary, contexts binary, places binary, counts binary, "
-           "doc_ids array<long>, lengths binary, tokens binary, owner int")
-#: A part of the totals of an owner's restaurants, from one that asks for their sums, or from nobody.
+           "doc_ids array<long>, lengths binary, tokens binary")
+#: A partition's part of the totals of an owner's restaurants. It asks for their sums.
 SHARE = "owner int, asker long, contexts binary, customers binary, tables binary"
 SUMS = "asker long, owner int, customers binary, tables binary"
-#: Answer of a bucket to a block: training tokens of each word; for each (word, context), the customers
-#: left after discounts and the probability in the parent restaurant.
-ANSWER = "bucket int, block long, seen binary, left binary, parent binary"
+#: Answer of a bucket to a block: training tokens of each word, and the probability of each (word, context)
+#: as the number of steps that its log10 lies below 0.
+ANSWER = "bucket int, block long, seen binary, steps binary"
+STEPS = 2500
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -71,9 +70,18 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
+def packed_rising(values: np.ndarray) -> bytes:
+    """``packed`` for whole numbers that mostly rise: the steps between them are smaller."""
+    return packed(np.diff(values, prepend=values.dtype.type(0)))
+
+
+def unpacked_rising(data: bytes, kind: type) -> np.ndarray:
+    return np.cumsum(unpacked(data, kind), dtype=kind)
+
+
 def context_of(word: bytes, digest: int) -> int:
-    """The restaurant of the tokens after a word."""
-    return int.from_bytes(word[-2:], "big") << 48 | (digest >> 16 or 1)
+    """The restaurant of the tokens after a word. 32 bits of its hash tell it from words of the same ending."""
+    return int.from_bytes(word[-2:], "big") << 48 | (digest >> 32 or 1) << 16
 
 
 def owners_of(restaurants: np.ndarray, owners: int) -> tuple[np.ndarray, np.ndarray]:
@@ -126,9 +134,6 @@ class Block:
         lengths = np.array([len(p) - 1 for p in self.words], np.uint32)
         word = np.concatenate([p[1:] for p in self.words])
         contexts, place = np.unique(contexts, return_inverse=True)
-        order, owner_ends = owners_of(contexts, buckets)
-        asked_at = np.empty(len(order), np.uint32)
-        asked_at[order] = np.arange(len(order))
         before = np.concatenate([place[p[:-1]] for p in self.words])
 
         bucket = (digests % np.uint64(buckets)).astype(np.int64)
@@ -143,16 +148,14 @@ class Block:
         by_bucket, uses = by_bucket[uses > 0], uses[uses > 0]
         word_ends = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1))
         pair_ends = np.r_[0, np.cumsum(uses, dtype=np.int64)][word_ends]
-        rows = [(None, block, None, packed(uses), None, packed(asked_at[before]), None, self.doc_ids, packed(lengths),
-                 packed(tokens.astype(np.uint32)), None)]
+        rows = [(None, block, None, packed(uses), None, None, None, self.doc_ids, packed(lengths),
+                 packed(tokens.astype(np.uint32)))]
         for b in range(buckets):
-            w, t, o = (slice(*ends[b:b + 2]) for ends in (word_ends, pair_ends, owner_ends))
+            w, t = (slice(*ends[b:b + 2]) for ends in (word_ends, pair_ends))
             if w.start < w.stop:
                 own, places = np.unique(before[t], return_inverse=True)
-                rows.append((b, block, packed(digests[by_bucket[w]]), packed(uses[w]), packed(contexts[own]),
-                             packed(places.astype(np.uint32)), packed(counts[t]), None, None, None, None))
-            if o.start < o.stop:
-                rows.append((None, block, None, None, packed(contexts[order[o]]), *[None] * 5, b))
+                rows.append((b, block, packed_rising(digests[by_bucket[w]]), packed(uses[w]), packed_rising(contexts[own]),
+                             packed(places.astype(np.uint32)), packed(counts[t]), None, None, None))
         return batch_of(rows, arrow(PAYLOAD))
 
 
@@ -217,8 +220,8 @@ def discount(once: int, twice: int) -> float:
 
 def keys_of(payload: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A hash of word and context for each count, the word and the context."""
-    words = np.repeat(unpacked(payload["words"], np.uint64), unpacked(payload["uses"], np.uint32))
-    contexts = unpacked(payload["contexts"], np.uint64)[unpacked(payload["places"], np.uint32)]
+    words = np.repeat(unpacked_rising(payload["words"], np.uint64), unpacked(payload["uses"], np.uint32))
+    contexts = unpacked_rising(payload["contexts"], np.uint64)[unpacked(payload["places"], np.uint32)]
     return words * np.uint64(0x9E3779B97F4A7C15) + contexts, words, contexts
 
 
@@ -288,13 +291,18 @@ class Words:
     def grown(self, start: Totals, own: Totals) -> Totals:
         """The totals of all partitions, which were ``start`` when this partition's were ``own``.
 
-        A partition holds a random part of the words, so its seating grows as the others' do.
+        A partition holds a random part of the words, so the others' seating grows as its own does in
+        restaurants of the same level and about the same size.
         """
         now = self.totals()
-        sums = [[np.bincount(self.levels, v) for v in (t.customers, t.tables)] for t in (now, own)]
-        customers, tables = (a / np.maximum(b, 1) for a, b in zip(*sums))
-        return Totals(start.customers * customers[self.levels], start.tables * tables[self.levels],
-                      start.tokens, start.words, start.discounts)
+        sizes = self.levels * 64 + np.frexp(start.customers)[1]
+
+        def growth(after: np.ndarray, before: np.ndarray) -> np.ndarray:
+            after, before = np.bincount(sizes, after), np.bincount(sizes, before)
+            return np.divide(after, before, out=np.ones(len(after)), where=before > 0)[sizes]
+
+        return Totals(start.customers * growth(now.customers, own.customers),
+                      start.tables * growth(now.tables, own.tables), start.tokens, start.words, start.discounts)
 
     def predict(self, totals: Totals) -> list[np.ndarray]:
         """Probability of every entry's word in its context, its ending, and the root."""
@@ -337,22 +345,21 @@ def shares(asker: int | None, restaurants: np.ndarray, customers: np.ndarray, ta
     order, ends = owners_of(restaurants, owners)
     for owner, (start, end) in enumerate(itertools.pairwise(ends)):
         if start < end:
-            yield owner, asker, *(packed(v[order[start:end]]) for v in (restaurants, customers, tables))
+            own = order[start:end]
+            yield owner, asker, packed_rising(restaurants[own]), packed(customers[own]), packed(tables[own])
 
 
 def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sums over all shares of an owner's restaurants, for each one that asked, in the order asked."""
+    """The sums over all shares of an owner's restaurants, for each partition in the order of its share."""
     rows = list(rows_of(batches))
     if not rows:
         return
-    asked = [unpacked(r["contexts"], np.uint64) for r in rows]
+    asked = [unpacked_rising(r["contexts"], np.uint64) for r in rows]
     restaurants, at = np.unique(np.concatenate(asked), return_inverse=True)
-    sums = [np.bincount(at, np.concatenate([unpacked(r[k], float) if r[k] else np.zeros(len(a))
-                                            for r, a in zip(rows, asked)])) for k in ("customers", "tables")]
+    sums = [np.bincount(at, np.concatenate([unpacked(r[k], float) for r in rows])) for k in ("customers", "tables")]
     ends = np.cumsum([len(a) for a in asked])
     for row, own, end in zip(rows, asked, ends):
-        if row["asker"] is not None:
-            yield batch_of([(row["asker"], row["owner"], *(packed(s[at[end - len(own):end]]) for s in sums))], arrow(SUMS))
+        yield batch_of([(row["asker"], row["owner"], *(packed(s[at[end - len(own):end]]) for s in sums))], arrow(SUMS))
 
 
 def received(sums: list[dict], restaurants: np.ndarray, owners: int) -> list[np.ndarray]:
@@ -401,63 +408,46 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     started = started.where("owner is not null").drop("numbers")
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Answers every block; the questions wait on disk until all counts are added up."""
-        with tempfile.TemporaryFile() as questions:
-            sums: list[dict] = []
-
-            def noted() -> Iterator[dict]:
-                for row in rows_of(batches):
-                    if row["owner"] is not None:
-                        sums.append(row)
-                        continue
-                    pickle.dump({k: row[k] for k in ("bucket", "block", "words", "uses", "contexts", "places")}, questions)
-                    yield row
-
-            payloads = noted()
-            first = next(payloads, None)
-            if first is None:
-                return
-            words, random = Words(itertools.chain([first], payloads)), np.random.default_rng(first["bucket"])
-            own, (customers, tables) = words.totals(), received(sums, words.restaurants, buckets)
-            start = Totals(customers, tables, known, n_words, discounts)
-            seated, parent = np.zeros(len(words.counts)), np.zeros(len(words.counts))
-            for draw in range(BURN_IN + DRAWS):
-                words.sweep(words.grown(start, own), random)
-                if draw >= BURN_IN:
-                    seated += words.tables[0] / DRAWS
-                    parent += words.predict(words.grown(start, own))[1][words.to_ending] / DRAWS
-            left = words.counts - discounts[0] * seated
-            more = np.bincount(words.context, seated - (words.counts > 0))
-            at = np.flatnonzero(more > 0)
-            schema = arrow(f"{ANSWER}, {SHARE}")
-            if len(at):
-                yield batch_of([(*[None] * 5, *row) for row in shares(
-                    None, words.restaurants[at], np.zeros(len(at)), more[at], buckets)], schema)
-            seen = words.uses[words.to_word][words.to_ending]
-            end = questions.tell()
-            questions.seek(0)
-            while questions.tell() < end:
-                p = pickle.load(questions)
-                at, uses = words.find(p), unpacked(p["uses"], np.uint32)
-                yield batch_of([(p["bucket"], p["block"], packed(seen[at[np.cumsum(uses) - uses]]),
-                                 packed(left[at].astype(np.float32)), packed(parent[at].astype(np.float32)),
-                                 *[None] * 5)], schema)
+        """Answers every block. Its packed question is kept until all counts are added up: that is a few
+        bytes for each (word, context), and a partition has the words of ``PARTITION_BYTES``."""
+        sums: list[dict] = []
+        questions: list[dict] = []
+
+        def noted() -> Iterator[dict]:
+            for row in rows_of(batches):
+                if row["owner"] is not None:
+                    sums.append(row)
+                    continue
+                questions.append({k: row[k] for k in ("bucket", "block", "words", "uses", "contexts", "places")})
+                yield row
+
+        payloads = noted()
+        first = next(payloads, None)
+        if first is None:
+            return
+        words, random = Words(itertools.chain([first], payloads)), np.random.default_rng(first["bucket"])
+        own, (customers, tables) = words.totals(), received(sums, words.restaurants, buckets)
+        start = Totals(customers, tables, known, n_words, discounts)
+        chance = np.zeros(len(words.counts))
+        for draw in range(BURN_IN + DRAWS):
+            words.sweep(words.grown(start, own), random)
+            if draw >= BURN_IN:
+                chance += words.predict(words.grown(start, own))[0] / DRAWS
+        steps = np.clip(np.rint(-STEPS * np.log10(chance)), 0, 65535).astype(np.uint16)
+        seen = words.uses[words.to_word][words.to_ending]
+        for p in questions:
+            at, uses = words.find(p), unpacked(p["uses"], np.uint32)
+            yield batch_of([(p["bucket"], p["block"], packed(seen[at[np.cumsum(uses) - uses]]), packed(steps[at]))],
+                           arrow(ANSWER))
 
     def add(block: pa.Table) -> pa.Table:
         """Sums over the tokens of each document of a block."""
         rows = block.to_pylist()
         own = next(r for r in rows if r["tokens"] is not None)
         answers = sorted((r for r in rows if r["bucket"] is not None), key=lambda r: r["bucket"])
-        sums = sorted((r for r in rows if r["owner"] is not None), key=lambda r: r["owner"])
         seen = np.repeat(np.concatenate([unpacked(a["seen"], np.int64) for a in answers]),
                          unpacked(own["uses"], np.uint32))
-        left, parent = (np.concatenate([unpacked(a[k], np.float32) for a in answers]).astype(float)
-                        for k in ("left", "parent"))
-        context = unpacked(own["places"], np.uint32)
-        customers, tables = (np.concatenate([unpacked(r[k], float) for r in sums])[context]
-                             for k in ("customers", "tables"))
-        strength = STRENGTHS[0]
-        modelled = np.log10((left + (strength + discounts[0] * tables) * parent) / (strength + customers))
+        modelled = np.concatenate([unpacked(a["steps"], np.uint16) for a in answers]) / -STEPS
         base = np.log10((seen + 0.5) / (known + 0.5 * (n_words + 1)))
         tokens, lengths = unpacked(own["tokens"], np.uint32), unpacked(own["lengths"], np.uint32)
         starts = np.cumsum(lengths, dtype=np.int64) - lengths
@@ -465,20 +455,12 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
         return pa.table([pa.array(own["doc_ids"], pa.int64()), pa.array(lengths.astype(np.int64)), *map(pa.array, sums)],
                         names=[f.split()[0] for f in SCORES.split(", ")])
 
-    def sums_of(parts: DataFrame) -> DataFrame:
-        return on_arrow(parts.repartitionById(buckets, F.col("owner")), sum_up, SUMS)
-
-    totals = sums_of(started).withColumn("bucket", F.col("asker").cast("int")).drop("asker")
-    finished = stored(on_arrow(counts_of(blocks).unionByName(totals, allowMissingColumns=True)
-                               .repartitionById(buckets, F.col("bucket")), finish, f"{ANSWER}, {SHARE}"))
-    names = [f.split()[0] for f in SHARE.split(", ")]
-    questions = blocks.where("owner is not null").select("owner", F.col("block").alias("asker"), "contexts")
-    of_blocks = sums_of(started.withColumn("asker", F.lit(None).cast("long"))
-                        .unionByName(finished.where("owner is not null").select(names))
-                        .unionByName(questions, allowMissingColumns=True)).withColumnRenamed("asker", "block")
-    own = blocks.where("tokens is not null").select("block", "uses", "places", "doc_ids", "lengths", "tokens")
-    return own.unionByName(finished.where("bucket is not null").drop(*names), allowMissingColumns=True) \
-        .unionByName(of_blocks, allowMissingColumns=True).groupBy("block").applyInArrow(add, SCORES) \
+    totals = on_arrow(started.repartitionById(buckets, F.col("owner")), sum_up, SUMS) \
+        .withColumn("bucket", F.col("asker").cast("int")).drop("asker")
+    answers = stored(on_arrow(counts_of(blocks).unionByName(totals, allowMissingColumns=True)
+                              .repartitionById(buckets, F.col("bucket")), finish, ANSWER))
+    own = blocks.where("tokens is not null").select("block", "uses", "doc_ids", "lengths", "tokens")
+    return own.unionByName(answers, allowMissingColumns=True).groupBy("block").applyInArrow(add, SCORES) \
         .select("doc_id", "n_tokens", "n_known", F.lit(known).cast("long").alias("train_tokens"), "base_score", "score")
 
 
