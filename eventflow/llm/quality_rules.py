@@ -15,16 +15,20 @@ from pyspark.sql import functions as F
 from eventflow.llm.frames import per_text, read
 
 #: Lowest and highest accepted compressed share of a text, by its length in bytes (upper end of
-#: the band). English, French, German and Spanish prose reaches 0.86, 0.69, 0.61, 0.53 and 0.45 in the
-#: bands from 128 bytes on, base64 text never falls below 0.83, 0.79, 0.77, 0.75 and 0.75. Texts under
-#: 128 bytes say too little to judge.
+#: the band). English, French, German and Spanish prose with 50 words and more lies above the lowest
+#: share. Prose reaches 0.86, 0.77, 0.69, 0.63, 0.58, 0.52 and 0.46 in the bands from 128
+#: bytes on, base64 text never falls below 0.83, 0.79, 0.79, 0.77, 0.75, 0.75 and 0.75. Texts with symbols
+#: after every word or cell borders between them fall below prose from 1 KB on. Texts under 128 bytes say
+#: too little to judge.
 BANDS = (
     (128, 0.0, float("inf")),
-    (512, 0.30, 0.90),
-    (1024, 0.22, 0.75),
-    (2048, 0.22, 0.70),
-    (8192, 0.20, 0.65),
-    (float("inf"), 0.15, 0.60),
+    (256, 0.30, 0.90),
+    (512, 0.50, 0.78),
+    (1024, 0.49, 0.75),
+    (2048, 0.47, 0.70),
+    (4096, 0.447, 0.65),
+    (8192, 0.43, 0.65),
+    (float("inf"), 0.412, 0.60),
 )
 CHUNK_BYTES = 4096
 #: A document fails if more than this share of its chunks lies outside the band of their length.
