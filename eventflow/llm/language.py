@@ -19,8 +19,10 @@ from eventflow.llm.frames import crc_modulo, per_text, read
 #: Sample of a language: so many documents, a passage of so many characters from each.
 SAMPLE_DOCUMENTS = 400
 SAMPLE_CHARACTERS = 400
-#: The classifier tells at most so many languages apart: those with most documents.
-MOST_LANGUAGES = 200
+#: Documents sampled of all languages together. Where there are very many, each has fewer, but at least one.
+ALL_DOCUMENTS = 80_000
+#: A language's documents are ranked in so many parts first, so that no task ranks all of one language.
+PARTS = 64
 CHUNK_BYTES = 2048
 #: Short matches count: languages share long ones less than they share letters.
 PARAMETERS = {"strategy": zstandard.STRATEGY_GREEDY, "min_match": 3, "search_log": 4, "hash_log": 16,
@@ -39,15 +41,15 @@ def learn_samples(docs: DataFrame, text: str = "text", lang: str = "lang") -> di
     """
     known = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")) \
         .where("lang is not null and length(text) > 0")
-    languages = [r.lang for r in known.groupBy("lang").count()
-                 .orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()]
+    most = max(1, min(SAMPLE_DOCUMENTS, ALL_DOCUMENTS // max(1, known.select("lang").distinct().count())))
     # A passage from the middle, so that openings that many documents share don't dominate.
     passage = F.expr(f"substring(text, greatest(1, cast(length(text) / 2 as int) - {SAMPLE_CHARACTERS // 2}), {SAMPLE_CHARACTERS})")
-    order = Window.partitionBy("lang").orderBy("chance", "passage")
-    rows = known.where(F.col("lang").isin(languages)) \
-        .select("lang", passage.alias("passage"), F.xxhash64("text").alias("chance")) \
+    best = Window.partitionBy("lang").orderBy("chance", "passage")
+    best_of_part = Window.partitionBy("lang", F.pmod(F.xxhash64("passage"), F.lit(PARTS))).orderBy("chance", "passage")
+    rows = known.select("lang", passage.alias("passage"), F.xxhash64("text").alias("chance")) \
         .groupBy("lang", "passage").agg(F.min("chance").alias("chance")) \
-        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_DOCUMENTS) \
+        .withColumn("place", F.row_number().over(best_of_part)).where(F.col("place") <= most) \
+        .withColumn("place", F.row_number().over(best)).where(F.col("place") <= most) \
         .orderBy("lang", "place").collect()
     samples: dict[str, list[str]] = {}
     for row in rows:

@@ -54,7 +54,6 @@ class WordIds:
         self.plain.normalizer = None
         self.plain.pre_tokenizer = WhitespaceSplit()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True

@@ -136,6 +136,17 @@ def links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
                     "a long, b long").distinct()
 
 
+def components(prints: DataFrame, distance: int) -> DataFrame:
+    """Each fingerprint in ``prints`` (``doc_id``, ``bits``) with its component: a ``root`` fingerprint,
+    and ``component_id``, the smallest ``doc_id``."""
+    first = prints.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
+    roots = connected(links(first, distance))
+    of_print = first.join(roots, first.bits == roots.node, "left") \
+        .select("bits", "first_id", F.coalesce("root", "bits").alias("root"))
+    smallest = of_print.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return of_print.join(smallest, "root").select("bits", "root", "component_id")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                     distance: int = DISTANCE) -> DataFrame:
     """Each document's fingerprint and component: ``doc_id``, ``bits``, ``component_id``.
@@ -144,23 +155,30 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     entry of the index, so that exact copies cost nothing more. Texts without words share
     fingerprint 0 and so a component. Rows with a null ``doc_id`` are grouped like others.
     """
-    spark = docs.sparkSession
-    prints = stored(docs.select("doc_id", fingerprints(spark, shingle_words).alias("bits")))
-    first = prints.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
-    roots = connected(links(first, distance))
-    of_print = first.join(roots, first.bits == roots.node, "left") \
-        .select("bits", "first_id", F.coalesce("root", "bits").alias("root"))
-    smallest = of_print.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = of_print.join(smallest, "root").select("bits", "component_id")
-    return prints.join(named, "bits").select("doc_id", "bits", "component_id")
+    prints = stored(docs.select("doc_id", fingerprints(docs.sparkSession, shingle_words).alias("bits")))
+    return prints.join(components(prints, distance), "bits").select("doc_id", "bits", "component_id")
 
 
 def keep_first(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                distance: int = DISTANCE) -> DataFrame:
-    """One document of each component, the one with the smallest ``doc_id``, with all columns."""
-    found = near_duplicates(docs, shingle_words, distance)
-    first = found.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """One document of each component, with all columns: the one with the smallest ``doc_id``.
+
+    Where that id is null or on several rows, any one of the component's rows with it stays.
+    """
+    bits = fingerprints(docs.sparkSession, shingle_words).alias("bits")
+    prints = stored(docs.select("doc_id", bits))
+    named = stored(components(prints, distance))
+    first = prints.join(named, "bits").where(F.col("doc_id").eqNullSafe(F.col("component_id"))) \
+        .groupBy("doc_id").count()
+    kept = docs.join(first.where("count = 1 and doc_id is not null"), "doc_id", "left_semi")
+    unclear = first.where("count > 1 or doc_id is null").select(F.col("doc_id").alias("_id"))
+    if unclear.isEmpty():
+        return kept
+    # Only these rows need their fingerprint again, to tell the components of equal ids apart.
+    rows = docs.join(unclear, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    rows = rows.select(F.struct(*docs.columns).alias("row"), bits).join(named, "bits") \
+        .where(F.col("row.doc_id").eqNullSafe(F.col("component_id"))).dropDuplicates(["root"])
+    return kept.unionByName(rows.select("row.*"))
 
 
 def group_documents(spark: SparkSession, folder: str) -> DataFrame:

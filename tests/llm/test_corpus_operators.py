@@ -34,6 +34,13 @@ def words(seed, count, stems=("ba", "do", "ki", "lu", "me", "no", "ra", "si", "t
     return " ".join("".join(random.choice(stems, 3)) for _ in range(count))
 
 
+def prose(seed, count):
+    """Made-up words as varied as those of real prose, which a compressor can tell from repetitive text."""
+    random = np.random.default_rng(seed)
+    stems = "th er on an re he in ed nd ha at en es of or nt ea ti to it st io le is ou ar as de rt ve".split()
+    return " ".join("".join(random.choice(stems, random.integers(1, 5))) for _ in range(count))
+
+
 @pytest.fixture(scope="module")
 def tokenizer_folder():
     return os.environ["TOKENIZER_DIR"]
@@ -44,7 +51,6 @@ def test_packing_places_every_token_once(spark, tokenizer_folder):
 
     path = f"{tokenizer_folder}/word_bpe_49k.json"
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     texts = ODD + [words(i, 40 * i) for i in range(40)]
     rows = packing.pack(packing.cut_pieces(docs(spark, texts), path), task_pieces=12).toPandas()
     for doc_id, own in rows.sort_values("piece").groupby("doc_id"):
@@ -165,6 +171,78 @@ def test_word_model_counts_and_beats_single_words(spark):
     assert word_model.score(docs(spark, []), training).count() == 0
 
 
+def plain_word_model(training, texts, sweeps=40):
+    """Log10 probabilities of texts, all (lists of words) by the same process: customers are seated one by
+    one in dictionaries, and the draws' probabilities are averaged."""
+    random = np.random.default_rng(9)
+    counts: list[dict] = [{}, {}, {}]
+    for text in training:
+        for before, word in zip([word_model.START, *text], [*text, word_model.END]):
+            key = (before, word)
+            counts[0][key] = counts[0].get(key, 0) + 1
+    n_words = len({w for _, w in counts[0]})
+    above = [lambda k: (k[0][-2:], k[1]), lambda k: ("", k[1])]
+    tables = [dict.fromkeys(counts[0], 1), {}, {}]
+
+    def recount():
+        for level in (0, 1):
+            counts[level + 1] = {}
+            for key, n in tables[level].items():
+                up = above[level](key)
+                counts[level + 1][up] = counts[level + 1].get(up, 0) + n
+            tables[level + 1] = {k: min(tables[level + 1].get(k, 1), n) for k, n in counts[level + 1].items()}
+
+    recount()
+    discounts = [word_model.discount(*word_model.rare(np.array(list(c.values())))) for c in counts]
+
+    def totals():
+        found = []
+        for level in range(3):
+            own: dict = {}
+            for (context, word), n in counts[level].items():
+                c, t = own.get(context, (0, 0))
+                own[context] = c + n, t + tables[level][context, word]
+            found.append(own)
+        return found
+
+    def chance(key, level, sums):
+        if level == 3:
+            return 1 / (n_words + 1)
+        up = above[level](key) if level < 2 else key
+        c, t = sums[level].get(key[0], (0, 0))
+        d, strength = discounts[level], word_model.STRENGTHS[level]
+        left = counts[level].get(key, 0) - d * tables[level].get(key, 0)
+        return (max(left, 0) + (strength + d * t) * chance(up, level + 1, sums)) / (strength + c)
+
+    wanted = [list(zip([word_model.START, *t], [*t, word_model.END])) for t in texts]
+    average: dict = {}
+    for sweep in range(sweeps):
+        for level in range(3):
+            sums = totals()
+            for key, n in counts[level].items():
+                up = above[level](key) if level < 2 else key
+                weight = (word_model.STRENGTHS[level] + discounts[level] * sums[level][key[0]][1]) * chance(up, level + 1, sums)
+                seated = 1
+                for customer in range(1, n):
+                    seated += random.random() < weight / (weight + customer - discounts[level] * seated)
+                tables[level][key] = seated
+            recount()
+        if sweep >= sweeps // 2:
+            sums = totals()
+            for key in {k for text in wanted for k in text}:
+                average[key] = average.get(key, 0) + chance(key, 0, sums) / (sweeps - sweeps // 2)
+    return [sum(np.log10(average[k]) for k in text) for text in wanted]
+
+
+def test_scores_agree_with_a_plain_model(spark):
+    """On made-up texts; the draws differ, so the scores agree to about a hundredth a token."""
+    texts = [words(i, 60, ("ba", "do", "ki")) for i in range(40)]
+    rows = word_model.score(docs(spark, texts), F.col("doc_id") % 4 != 0).orderBy("doc_id").collect()
+    split = [t.encode().split() for t in texts]
+    expected = plain_word_model([t for i, t in enumerate(split) if i % 4], split)
+    assert max(abs(r.score - e) / r.n_tokens for r, e in zip(rows, expected)) < 0.03
+
+
 def test_word_probabilities_add_up_to_one():
     """Over all words of a context and the one outcome for unseen words."""
     block = word_model.Block()
@@ -209,9 +287,9 @@ def test_quality_rejects_base64_text_of_any_length():
         text, width = base64.b64encode(np.random.default_rng(size).bytes(size)), min(76, size // 60)
         return b"\n".join(text[i:i + width] for i in range(0, size, width))[:size]
 
-    prose = words(3, 4000).encode()
-    texts = [encoded(1000), encoded(4000), encoded(16_000), prose[:10_000] + b"\n" + encoded(10_000)]
-    found = quality_rules.assess([*texts, prose[:10_000]])
+    plain = prose(3, 4000).encode()
+    texts = [encoded(1000), encoded(4000), encoded(16_000), plain[:10_000] + b"\n" + encoded(10_000)]
+    found = quality_rules.assess([*texts, plain[:10_000]])
     assert not any(found["base_failed"])
     assert found["kept"] == [False] * 4 + [True]
 
@@ -317,7 +395,7 @@ def test_toxicity_is_told_on_new_texts(spark, monkeypatch):
 def test_quality_counts_match_plain_counting(spark):
     import re
 
-    texts = ODD + [words(1, 200), "a b c\na b c\n \n a b c\r\n" * 3, "x #$ | y\n" * 40, words(2, 60) + " " + words(2, 60)]
+    texts = ODD + [prose(1, 200), "a b c\na b c\n \n a b c\r\n" * 3, "x #$ | y\n" * 40, words(2, 60) + " " + words(2, 60)]
     rows = docs(spark, texts).select("doc_id", quality_rules.quality(spark).alias("q")).select("doc_id", "q.*").collect()
     for r in rows:
         text = texts[r.doc_id] or ""
@@ -340,3 +418,48 @@ def test_empty_tables_and_stages(spark, tokenizer_folder):
     assert simhash.near_duplicates(empty).count() == 0
     assert packing.pack_texts(empty).count() == 0
     assert quality_rules.keep_good(empty).count() == 0
+
+
+def text_with_share(size, share, random):
+    """A made-up text of ``size`` bytes whose compressed share is close to ``share``: part of it is random
+    letters, the rest repeats one phrase."""
+    compressor = quality_rules.zstandard.ZstdCompressor(level=1)
+    noise = base64.b85encode(random.bytes(size))
+    low, high = 0, size
+    while high - low > 1:
+        middle = (low + high) // 2
+        text = (noise[:middle] + b"all of this again and " * size)[:size]
+        low, high = (middle, high) if len(compressor.compress(text)) < share * size else (low, middle)
+    return text, len(compressor.compress(text))
+
+
+@pytest.mark.parametrize("band", range(1, len(quality_rules.BANDS)))
+def test_each_compression_limit_has_texts_on_both_sides(band):
+    upper, lowest, highest = quality_rules.BANDS[band]
+    size = int(min(upper, 40_000)) - 1
+    for limit, inside in ((lowest, 1), (highest, -1)):
+        for side in (-1, 1):
+            text, compressed = text_with_share(size, limit + side * 0.04, np.random.default_rng(band))
+            assert quality_rules.outside_band(len(text), compressed) == (side != inside)
+
+
+def test_poor_texts_that_only_their_compression_betrays():
+    # Made-up words, plain and with cell borders between them.
+    plain = prose(5, 900)
+    found = quality_rules.assess([plain.encode(), " | ".join(plain.split()).encode(), "### ".join(plain.split()).encode()])
+    assert found["base_failed"] == [False] * 3 and found["kept"] == [True, False, False]
+
+
+def test_one_document_of_each_component_stays_whatever_its_id(spark):
+    """Null ids and ids on several rows; texts are made up."""
+    a, b, c, d = (words(i, 60) for i in range(4))
+    rows = [(None, a), (None, b), (None, b), (1, c), (1, c), (1, d), (2, d), (3, a)]
+    table = spark.createDataFrame([(i, t, "x", "s", 1, 2) for i, t in rows], DOCS)
+    kept = sorted((r.text, r.doc_id) for r in simhash.keep_first(table).collect())
+    assert kept == sorted([(a, 3), (b, None), (c, 1), (d, 1)], key=lambda r: r[0])
+
+
+def test_every_language_has_a_sample(spark, monkeypatch):
+    monkeypatch.setattr(language, "ALL_DOCUMENTS", 10)
+    table = docs(spark, [words(i, 20) for i in range(90)]).withColumn("lang", (F.col("doc_id") % 30).cast("string"))
+    assert len(language.learn_samples(table)) == 30
