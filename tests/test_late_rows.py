@@ -50,3 +50,20 @@ def test_idle_keys_leave_the_state(spark, sf001, tmp_path):
     live = duck(sf001).execute("""SELECT count(DISTINCT (uuid, action)) FROM ticks WHERE uuid IS NOT NULL
         AND ingested_at > (SELECT max(ingested_at) FROM ticks) - INTERVAL 60 SECOND""").fetchone()[0]
     assert state.count() == live
+
+
+def test_late_records_take_their_place_by_event_time(spark, tiny, tmp_path):
+    """Rows written earlier that a late record overrules are withdrawn."""
+    from eventflow.functions.ticks import fan_out
+    from eventflow.operators.dedup import sliding_ttl_dedup
+    from eventflow.plans.record_jobs import parsed_ticks, valid_ticks
+    from eventflow.sources.tables import read_table
+
+    columns = ["partition", "offset", "pos", "uuid", "value", "ts", "action"]
+    rows = fan_out(valid_ticks(parsed_ticks(read_table(spark, tiny, "messages"))))
+    expected = sliding_ttl_dedup(rows, ["uuid", "action"], time="ts", order=["ts", "partition", "offset", "pos"],
+                                 ttl_seconds=60, id_col="uuid").select(columns)
+    source = split_newest_first(os.path.join(tiny, "messages.parquet"), str(tmp_path / "in"), 3)
+    run = dict(source=source, out_dir=str(tmp_path / "run"), max_files=1)
+    sj.kafka_tick_click_dedup_stream(spark, tiny, stop_after_batches=1, **run)
+    assert_same_rows(sj.kafka_tick_click_dedup_stream(spark, tiny, **run).toPandas(), expected.toPandas())
