@@ -12,6 +12,10 @@ from eventflow.session import ship_package, work_dir
 from eventflow.sources.tables import table_path
 
 
+#: Spark's setting that removes a query's shuffle files when it ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a folder that holds ``<name>.parquet`` per table."""
     return spark.read.parquet(table_path(folder, name))
@@ -46,12 +50,19 @@ def per_text(spark: SparkSession, function: Callable[[list[bytes | None]], dict[
 def stored(df: DataFrame) -> DataFrame:
     """The rows written to the shared checkpoint folder and read from there.
 
-    Cuts the lineage, so that a lost executor costs the running tasks and not what led there.
+    Cuts the lineage, so that a lost executor costs the running tasks and not what led there. The shuffle
+    files on the way to the stored rows are freed at once.
     """
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES)
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(work_dir(df.sparkSession))
-    return df.checkpoint()
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        return df.select("*").checkpoint()  # a new query, so that the setting holds for it
+    finally:
+        conf.set(FREE_SHUFFLES, before)
 
 
 def crc_modulo(column: str, divisor: int) -> Column:

@@ -55,7 +55,7 @@ SUMS = "asker long, owner int, customers binary, tables binary"
 #: Answer of a bucket to a block: training tokens of each word, and the probability of each (word, context)
 #: as the number of steps that its log10 lies below 0.
 ANSWER = "bucket int, block long, seen binary, steps binary"
-STEPS = 2500
+STEPS = 500
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -148,8 +148,10 @@ class Block:
         by_bucket, uses = by_bucket[uses > 0], uses[uses > 0]
         word_ends = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1))
         pair_ends = np.r_[0, np.cumsum(uses, dtype=np.int64)][word_ends]
-        rows = [(None, block, None, packed(uses), None, None, None, self.doc_ids, packed(lengths),
-                 packed(tokens.astype(np.uint32)))]
+        # A score is a sum over a document's tokens, so their order is free, and in ascending order they pack best.
+        documents = np.repeat(np.arange(len(lengths)) << 32, lengths)
+        tokens = (np.sort(documents | tokens) & 0xFFFFFFFF).astype(np.uint32)
+        rows = [(None, block, None, packed(uses), None, None, None, self.doc_ids, packed(lengths), packed_rising(tokens))]
         for b in range(buckets):
             w, t = (slice(*ends[b:b + 2]) for ends in (word_ends, pair_ends))
             if w.start < w.stop:
@@ -449,7 +451,7 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
                          unpacked(own["uses"], np.uint32))
         modelled = np.concatenate([unpacked(a["steps"], np.uint16) for a in answers]) / -STEPS
         base = np.log10((seen + 0.5) / (known + 0.5 * (n_words + 1)))
-        tokens, lengths = unpacked(own["tokens"], np.uint32), unpacked(own["lengths"], np.uint32)
+        tokens, lengths = unpacked_rising(own["tokens"], np.uint32), unpacked(own["lengths"], np.uint32)
         starts = np.cumsum(lengths, dtype=np.int64) - lengths
         sums = [np.add.reduceat(v[tokens], starts) for v in ((seen > 0).astype(np.int64), base, modelled)]
         return pa.table([pa.array(own["doc_ids"], pa.int64()), pa.array(lengths.astype(np.int64)), *map(pa.array, sums)],
