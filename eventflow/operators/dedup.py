@@ -23,11 +23,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventflow.functions.time import as_micros
+from eventflow.operators.busy_keys import ENTRY, SPAN, runs_of, slice_entries
 from eventflow.operators.scan import HOT, SLICE, elapsed, scan, slice_keys
 from eventflow.session import ship_package
 
@@ -158,42 +159,29 @@ def flag_spans(df: DataFrame, *, id_col: str, action: str, time: str, order: Seq
     return by_key.unionByName(missing)
 
 
-def _chain(time: str, keys: Sequence[str], ttl: int):
-    """Arrow batch function: the fixed-wait chain over rows sorted by (keys, span, order).
+def _chain(time: str, group: Sequence[str], ttl: int):
+    """Arrow batch function: the fixed-wait chain over rows sorted by (group, order).
 
-    Each group (a key's span) starts with its span's first row already passed at ``_span``;
-    a row passes when it lies a TTL after the last passed row. Groups can continue into the
-    next batch, so the chain's state is carried between batches.
+    A row passes when it lies a TTL after the last passed row, which for the first row of a
+    group is given by ``_entry``. Groups can continue into the next batch, so the chain's
+    state is carried between batches.
     """
-    group_cols = [*keys, "_span"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = None  # (group values, last passed time)
         for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
             t = batch.column(time).cast(pa.int64()).to_numpy(zero_copy_only=False)
-            span = batch.column("_span").cast(pa.int64()).to_numpy(zero_copy_only=False)
-            change = np.zeros(n, dtype=bool)
-            change[0] = True
-            if n > 1:
-                for c in group_cols:
-                    col = batch.column(c)
-                    diff = pc.not_equal(col.slice(1), col.slice(0, n - 1))
-                    change[1:] |= diff.fill_null(True).to_numpy(zero_copy_only=False)
-            starts = np.flatnonzero(change).tolist() + [n]
-            kept = np.zeros(n, dtype=bool)
-            for s, e in zip(starts[:-1], starts[1:]):
-                group = tuple(batch.column(c)[s].as_py() for c in group_cols)
-                last = current[1] if current is not None and current[0] == group else int(span[s])
+            kept = np.zeros(batch.num_rows, dtype=bool)
+            for s, e, values in runs_of(batch, group):
+                last = current[1] if current is not None and current[0] == values \
+                    else batch.column(ENTRY)[s].as_py()
                 seg = t[s:e]
                 i = int(np.searchsorted(seg, last + ttl, side="left"))
                 while i < len(seg):
                     kept[s + i] = True
                     last = int(seg[i])
                     i = int(np.searchsorted(seg, last + ttl, side="left"))
-                current = (group, last)
+                current = (values, last)
             yield batch.append_column("_passed", pa.array(kept))
 
     return run
@@ -202,13 +190,23 @@ def _chain(time: str, keys: Sequence[str], ttl: int):
 def chain_passed(rows: DataFrame, keys: Sequence[str], *, time: str, order: Sequence[str],
                  ttl_seconds: float, flag: str) -> DataFrame:
     """The rows with ``flag`` by the fixed-wait chain, which starts for each key and ``_span`` from
-    a row passed at ``_span``."""
+    a row passed at ``_span``. If the rows carry ``_slice`` and ``_hot``, the slices of a hot key are
+    judged apart, each from the last row that passed before it."""
     ship_package(rows.sparkSession)
+    ttl = micros(ttl_seconds)
+    group = [*keys, SPAN]
+    entry = as_micros(F.col(SPAN), rows.schema[SPAN].dataType)
+    if SLICE in rows.columns:
+        group.append(SLICE)
+        known = slice_entries(rows.where(HOT), keys, time=time, ttl=ttl)
+        rows = rows.join(known, group, "left").withColumn(ENTRY, F.coalesce(ENTRY, entry))
+    else:
+        rows = rows.withColumn(ENTRY, entry)
     schema = T.StructType(rows.schema.fields + [T.StructField("_passed", T.BooleanType())])
-    return (rows.repartition(*keys, "_span")
-            .sortWithinPartitions(*keys, "_span", *order)
-            .mapInArrow(_chain(time, keys, micros(ttl_seconds)), schema)
-            .withColumnRenamed("_passed", flag))
+    return (rows.repartition(*group)
+            .sortWithinPartitions(*group, *order)
+            .mapInArrow(_chain(time, group, ttl), schema)
+            .withColumnRenamed("_passed", flag).drop(ENTRY))
 
 
 def flag_fixed(df: DataFrame, keys: Sequence[str], *, time: str, order: Sequence[str],
@@ -224,8 +222,8 @@ def flag_fixed(df: DataFrame, keys: Sequence[str], *, time: str, order: Sequence
     a row a full TTL after its key's previous row always passes and restarts the chain, so
     spans between such rows are independent; rows less than a TTL into their span are
     decided at once (only the span's first passes). Only the rest - rows of spans longer
-    than a TTL - go through the chain, one span per group, streamed in sorted order with
-    constant memory.
+    than a TTL - go through the chain, one span per group (one slice of it for a hot key),
+    streamed in sorted order with constant memory.
     """
     dtype = df.schema[time].dataType
     ttl = micros(ttl_seconds)
@@ -234,12 +232,12 @@ def flag_fixed(df: DataFrame, keys: Sequence[str], *, time: str, order: Sequence
     keyed = keyed.withColumn("_start", gap_at_least(F.col("_prev")[time], F.col(time),
                                                     ttl_seconds, dtype))
     keyed = scan(keyed, keys, order, running_max={"_span": F.when(F.col("_start"), F.col(time))})
-    keyed = keyed.drop("_prev", SLICE, HOT)
+    keyed = keyed.drop("_prev")
     in_reach = elapsed(F.col("_span"), F.col(time), dtype) < F.lit(ttl)
     decided = keyed.where(in_reach).withColumn(flag, F.col("_start"))
     tail = keyed.where(~in_reach)
     chained = chain_passed(tail, keys, time=time, order=order, ttl_seconds=ttl_seconds, flag=flag)
-    out = decided.unionByName(chained).drop("_span")
+    out = decided.unionByName(chained).drop("_span", SLICE, HOT)
     missing = missing.withColumn(flag, F.lit(True))
     if sliding_flag:
         out = out.withColumnRenamed("_start", sliding_flag)

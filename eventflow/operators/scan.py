@@ -91,7 +91,9 @@ def scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
       (replayed copies, which repeat every column and so sort next to their original).
     """
     running_max = running_max or {}
-    part = [*keys, SLICE]
+    # Hot or not is a fact of the key. As a partitioning column it lets the filter on hot keys below
+    # pass under the windows, so the summaries read no rows of other keys.
+    part = [*keys, SLICE, HOT]
     w = Window.partitionBy(*part).orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ordered = F.struct(*[_col(c) for c in order])
