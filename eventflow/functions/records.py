@@ -18,6 +18,9 @@ DEFAULT_ACTION = "click"
 UUID_PATTERN = "^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\\z"
 TS_PATTERN = "^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})(\\.[0-9]{1,6})?\\z"
 JSON_SPACE = "[ \\t\\n\\r]*"
+# Faults with one clear reading: an integer in quotes, and a date-time with the day first.
+QUOTED_INTEGER = "^-?(0|[1-9][0-9]*)\\z"
+DAY_FIRST = "^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2}:[0-9]{2})\\z"
 
 
 def decode_utf8(raw: Column) -> Column:
@@ -35,9 +38,10 @@ def _field(doc: Column, name: str) -> Column:
     return F.variant_get(doc, f"$.{name}", "variant")
 
 
-def parse_tick_record(raw: Column) -> Column:
+def parse_tick_record(raw: Column, mend: bool = False) -> Column:
     """Struct of ``reason`` (null when valid, else the first failing check) and the tick
-    fields ``uuid`` (lower case), ``value``, ``ts`` and ``action``."""
+    fields ``uuid`` (lower case), ``value``, ``ts`` and ``action``. With ``mend``, a value in
+    quotes is read as the integer it holds, and ``dd/MM/yyyy HH:mm:ss`` as a date-time."""
     text = raw.cast("string")
     doc = F.try_parse_json(text)
     one_object = (_type_of(doc).startswith("OBJECT<")
@@ -53,11 +57,19 @@ def parse_tick_record(raw: Column) -> Column:
 
     value_v = _field(doc, "value")
     value_l = F.try_variant_get(value_v, "$", "bigint")
-    value_ok = ((_type_of(value_v) == "BIGINT")
+    value_t = _type_of(value_v)
+    integer = value_t == "BIGINT"
+    if mend:
+        value_s = F.try_variant_get(value_v, "$", "string")
+        quoted = (value_t == "STRING") & value_s.rlike(QUOTED_INTEGER)
+        integer, value_l = integer | quoted, F.when(quoted, value_s.try_cast("bigint")).otherwise(value_l)
+    value_ok = (integer
                 & value_l.between(-(2 ** 31), 2 ** 31 - 1))
 
     ts_v = _field(doc, "ts")
     ts_s = F.try_variant_get(ts_v, "$", "string")
+    if mend:
+        ts_s = F.regexp_replace(ts_s, DAY_FIRST, "$3-$2-$1T$4")
     parts = [F.regexp_extract(ts_s, TS_PATTERN, i) for i in range(1, 8)]
     whole = [p.try_cast("int") for p in parts[:6]]
     seconds = parts[5].try_cast("decimal(8,6)") + F.coalesce(

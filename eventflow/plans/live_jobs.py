@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow.functions.time import as_micros
-from eventflow.plans.record_jobs import parsed_ticks, rejected_ticks
+from eventflow.plans.record_jobs import parsed_ticks, rejected_ticks, valid_ticks
 from eventflow.plans.stream_jobs import TTL_SECONDS, judged_rows, run_stream
 from eventflow.session import run_dir
 from eventflow.sources.tables import stream_table, table_path
@@ -92,6 +92,69 @@ def run_dashboard(records: DataFrame, base: str, every: str | None = None, stop:
     return read_dashboard(spark, minutes)
 
 
+LATEST_COLUMNS = ["uuid", "first_ts", "last_ts", "last_action", "last_value", "records"]
+
+
+def merge_visitors(parts: DataFrame) -> DataFrame:
+    """One row for each visitor from rows that each sum up some of its records."""
+    return parts.groupBy("uuid").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last").alias("last"), F.sum("records").alias("records"))
+
+
+def parts_up_to(batch: int) -> list[int]:
+    """The micro-batches whose stored parts make up everything up to ``batch``.
+
+    The part of the n-th micro-batch covers as many of them as the largest power of two that divides n, so
+    a reader merges few parts, and a row is written again only once for each doubling of their number.
+    """
+    parts, n = [], batch + 1
+    while n:
+        parts.append(n - 1)
+        n &= n - 1
+    return parts
+
+
+def read_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest tick of every visitor, from the parts in a folder."""
+    newest = commits.latest_batch(spark, folder)
+    if newest is None:
+        raise ValueError(f"nothing stored yet in {folder}")
+    parts = spark.read.parquet(*[commits.attempt_of(spark, folder, b) for b in parts_up_to(newest)])
+    return merge_visitors(parts).select("uuid", "first_ts", "last.ts", "last.action", "last.value", "records") \
+        .toDF(*LATEST_COLUMNS)
+
+
+def keep_latest_ticks(records: DataFrame, base: str, **run) -> DataFrame:
+    """Keep ``base``/visitors up to date with a tick topic: one row for each visitor's latest tick.
+
+    Invalid records go to ``base``/quarantine. A micro-batch that runs again finds its part stored and counts
+    nothing twice, and the order of arrival doesn't matter.
+    """
+    spark, visitors = records.sparkSession, f"{base}/visitors"
+    parsed = parsed_ticks(records)
+    run_stream(spark, rejected_ticks(parsed), f"{base}/quarantine", f"{base}/quarantine_checkpoint",
+               stop_after_batches=run.get("stop_after_batches"))
+    ticks = valid_ticks(parsed).where("uuid is not null").select(
+        "uuid", F.col("ts").alias("first_ts"), F.struct("ts", "partition", "offset", "action", "value").alias("last"),
+        F.lit(1).cast("bigint").alias("records"))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if commits.attempt_of(spark, visitors, batch_id):
+            return
+        # The parts before this one that its own part takes in.
+        since = (batch_id + 1) & batch_id
+        earlier = [b for b in parts_up_to(batch_id - 1) if b >= since]
+        if earlier:
+            stored = spark.read.schema(batch.schema).parquet(*[commits.attempt_of(spark, visitors, b) for b in earlier])
+            batch = batch.unionByName(stored)
+        attempt = commits.new_attempt(visitors, batch_id)
+        merge_visitors(batch).sortWithinPartitions("uuid").write.parquet(attempt)
+        commits.commit(spark, visitors, batch_id, attempt)
+
+    run_batches(ticks, store, checkpoint=f"{base}/checkpoint", **run)
+    return read_visitors(spark, visitors)
+
+
 def kafka_tick_click_dedup_stream_arrival(spark: SparkSession, folder: str, source=None, out_dir=None,
                                           max_files=None, stop_after_batches=None) -> DataFrame:
     """The stored tick records as a stream, fanned out and de-duplicated as the broker appended them."""
@@ -105,3 +168,10 @@ def live_tick_dashboard_stream(spark: SparkSession, folder: str, source=None, ou
     """The stored tick records as a stream, counted by minute."""
     records = stream_table(spark, source or table_path(folder, "broker_ticks"), "broker_ticks", max_files)
     return run_dashboard(records, out_dir or run_dir(spark, "live_tick_dashboard_stream"), **run)
+
+
+def visitor_latest_tick_stream(spark: SparkSession, folder: str, source=None, out_dir=None,
+                               max_files=None, **run) -> DataFrame:
+    """The stored tick records as a stream, kept as every visitor's latest tick."""
+    records = stream_table(spark, source or table_path(folder, "broker_ticks"), "broker_ticks", max_files)
+    return keep_latest_ticks(records, out_dir or run_dir(spark, "visitor_latest_tick_stream"), **run)

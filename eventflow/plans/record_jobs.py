@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.records import decode_utf8, parse_tick_record
@@ -105,9 +105,9 @@ def valid_ticks(parsed: DataFrame) -> DataFrame:
         F.col("timestamp").alias("kafka_ts"))
 
 
-def rejected_ticks(parsed: DataFrame) -> DataFrame:
+def rejected_ticks(parsed: DataFrame, *more: Column) -> DataFrame:
     return parsed.where(F.col("_t.reason").isNotNull()).select(
-        *POSITION, F.col("_t.reason").alias("reason"), F.col("value").alias("raw"))
+        *POSITION, F.col("_t.reason").alias("reason"), F.col("value").alias("raw"), *more)
 
 
 def kafka_tick_rejects(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -127,10 +127,10 @@ def backfill_ticks(messages: DataFrame, out_dir: str) -> tuple[DataFrame, DataFr
     """
     spark = messages.sparkSession
     parsed = parsed_ticks(messages)
-    load = latest_load_number(spark, f"{out_dir}/ticks", finished=False) + 1
+    load = 1 + max(latest_load_number(spark, f"{out_dir}/{table}", finished=False) for table in ("ticks", "rejects"))
     valid_path, reject_path = f"{out_dir}/ticks/load={load}", f"{out_dir}/rejects/load={load}"
     valid_ticks(parsed).write.parquet(valid_path)
-    rejected_ticks(parsed).write.parquet(reject_path)
+    rejected_ticks(parsed, F.col("timestamp").alias("kafka_ts")).write.parquet(reject_path)
     return spark.read.parquet(valid_path), spark.read.parquet(reject_path)
 
 
@@ -157,3 +157,37 @@ def kafka_tick_backfill(spark: SparkSession, folder: str, out_dir: str | None =
     target = out_dir or run_dir(spark, "kafka_tick_backfill")
     valid, _ = backfill_ticks(read_table(spark, folder, "messages"), target)
     return valid
+
+
+def mended_ticks(rejects: DataFrame) -> DataFrame:
+    """Rejected records that pass every check once their quoted values and day-first times are read,
+    with the ``reason`` for which they were rejected."""
+    tick = F.col("_t")
+    return rejects.withColumn("_t", parse_tick_record(F.col("raw"), mend=True)).where(tick["reason"].isNull()) \
+        .select(*POSITION, *[tick[name].alias(name) for name in ("uuid", "value", "ts", "action")], "kafka_ts", "reason")
+
+
+def repair_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Move what can be mended from ``out_dir``/rejects to ``out_dir``/ticks, tables made by ``backfill_ticks``.
+
+    The repaired records are stored first, in a new load of ``out_dir``/repaired. A run that broke off is
+    made good by the next one, which adds no tick that the table holds. Returns the records repaired by this run.
+    """
+    ticks = f"{out_dir}/ticks/load={latest_load_number(spark, f'{out_dir}/ticks')}"
+    rejects = read_latest_load(spark, f"{out_dir}/rejects")
+    number = latest_load_number(spark, f"{out_dir}/repaired", finished=False) + 1
+    mended_ticks(rejects).write.parquet(f"{out_dir}/repaired/load={number}")
+    repaired = spark.read.parquet(f"{out_dir}/repaired/load={number}")
+    if not repaired.isEmpty():
+        held = spark.read.parquet(ticks).select(*POSITION)
+        repaired.drop("reason").join(held, POSITION, "left_anti").write.mode("append").parquet(ticks)
+        number = 1 + max(latest_load_number(spark, f"{out_dir}/{t}", finished=False) for t in ("ticks", "rejects"))
+        rejects.join(repaired, POSITION, "left_anti").write.parquet(f"{out_dir}/rejects/load={number}")
+    return repaired
+
+
+def kafka_reject_repair(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load the tick topic, then mend the rejected records whose fault has one clear reading."""
+    target = out_dir or run_dir(spark, "kafka_reject_repair")
+    backfill_ticks(read_table(spark, folder, "messages"), target)
+    return repair_rejects(spark, target)

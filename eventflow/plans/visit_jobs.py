@@ -1,8 +1,8 @@
-"""Visits: activity spans of each visitor, and the impression that led to each click."""
+"""Visits: activity spans of each visitor, the impression that led to each click, and who comes back."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow.operators.dedup import gap_at_least
@@ -72,3 +72,26 @@ SELECT seq AS click_seq, uuid, ts AS click_ts, seen.seq AS impression_seq, seen.
        (epoch_us(ts) - epoch_us(seen.ts)) / 1e6 AS delay_seconds
 FROM i WHERE action = 'click'
 """
+
+
+def visitor_retention_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """For the visitors first seen on a day, how many are active on that and each later day.
+
+    A visitor's days are gathered before the shuffle, so a busy visitor costs no more than any other.
+    """
+    visitors = read_ticks(spark, folder).where("uuid is not null").groupBy("uuid") \
+        .agg(F.collect_set(F.to_date("ts")).alias("days"))
+    counts = visitors.select(F.array_min("days").alias("first_day"), F.explode("days").alias("active_day")) \
+        .groupBy("first_day", "active_day").agg(F.count(F.lit(1)).alias("visitors"))
+    # One row for each pair of days. All visitors of a first day are active on it.
+    everyone = F.max("visitors").over(Window.partitionBy("first_day"))
+    return counts.withColumn("share", F.col("visitors") / everyone)
+
+
+VISITOR_RETENTION_BY_DAY_SQL = """
+WITH a AS (SELECT DISTINCT uuid, CAST(ts AS DATE) AS active_day FROM ticks WHERE uuid IS NOT NULL),
+f AS (SELECT *, min(active_day) OVER (PARTITION BY uuid) AS first_day FROM a),
+n AS (SELECT first_day, count(DISTINCT uuid) AS everyone FROM f GROUP BY first_day)
+SELECT first_day, active_day, count(*) AS visitors, count(*) / any_value(everyone) AS share
+FROM f JOIN n USING (first_day) GROUP BY first_day, active_day
+"""

@@ -53,6 +53,11 @@ def commit(spark: SparkSession, folder: str, batch: int, attempt: str) -> None:
     out.close()
 
 
+def latest_batch(spark: SparkSession, folder: str) -> int | None:
+    """The newest committed batch."""
+    return next((b for b in _batches(spark, folder) if attempt_of(spark, folder, b)), None)
+
+
 def latest_attempt(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
     """The newest committed attempt, of the batches below ``before`` if given.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventflow.operators.dedup import flag_sliding
 from eventflow.plans import live_jobs as lj
+from eventflow.plans.record_jobs import parsed_ticks, valid_ticks
 from eventflow.sources.tables import read_table, stream_table
 from tests.conftest import assert_same_rows
 from tests.test_late_rows import split_newest_first
@@ -55,3 +56,25 @@ def test_dashboard_on_a_timer_stops_and_resumes(spark, tiny, tmp_path):
     while run(1).agg(F.sum("records")).first()[0] < expected.agg(F.sum("records")).first()[0]:
         pass
     assert_same_rows(lj.read_dashboard(spark, str(tmp_path / "run/minutes")).toPandas(), expected.toPandas())
+
+
+def latest_in_pandas(spark, folder):
+    ticks = valid_ticks(parsed_ticks(read_table(spark, folder, "broker_ticks"))).where("uuid is not null").toPandas()
+    by_id = ticks.sort_values(["ts", "partition", "offset"]).groupby("uuid")
+    return by_id.agg(first_ts=("ts", "first"), last_ts=("ts", "last"), last_action=("action", "last"),
+                     last_value=("value", "last"), records=("ts", "size")).reset_index()
+
+
+@pytest.mark.parametrize("table_set", ["sf001", "odd"])
+def test_latest_tick_of_every_visitor(spark, request, table_set):
+    folder = request.getfixturevalue(table_set)
+    assert_same_rows(lj.visitor_latest_tick_stream(spark, folder).toPandas(), latest_in_pandas(spark, folder))
+
+
+def test_latest_ticks_with_newest_records_first_and_restarts(spark, tiny, tmp_path):
+    source = split_newest_first(os.path.join(tiny, "broker_ticks.parquet"), str(tmp_path / "in"), 7)
+    run = dict(source=source, out_dir=str(tmp_path / "run"), max_files=1)
+    lj.visitor_latest_tick_stream(spark, tiny, stop_after_batches=3, **run)
+    found = lj.visitor_latest_tick_stream(spark, tiny, **run)
+    assert_same_rows(found.toPandas(), latest_in_pandas(spark, tiny))
+    assert lj.parts_up_to(6) == [6, 5, 3]

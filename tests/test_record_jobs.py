@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventflow.plans import record_jobs as rj
+from eventflow.sources.tables import MESSAGE_SCHEMA
 from tests.conftest import check_against_sql, duck
 
 UUID = re.compile(r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}")
@@ -161,3 +162,33 @@ def test_an_unfinished_load_is_not_the_latest(spark, tmp_path):
     (tmp_path / "load=2").mkdir()
     assert latest_load_number(spark, str(tmp_path)) == 1
     assert latest_load_number(spark, str(tmp_path), finished=False) == 2
+
+
+def test_repair_of_rejected_records(spark, tmp_path):
+    """The payloads are made up for the test."""
+    day_first, iso = "05/03/2024 10:11:12", "2024-03-05T10:11:12"
+    payloads = [('"12"', day_first, "bad_value"), ("7", day_first, "bad_ts"), ('"-3"', iso, "bad_value"),
+                ('"+5"', iso, None), ('" 5"', iso, None), ('"1.0"', iso, None), ('"007"', iso, None),
+                ('"3000000000"', iso, None), ("null", iso, None), ("1", "31/02/2024 10:11:12", None),
+                ("1", "05/03/2024 10:11:60", None), ("1", "2024/03/05 10:11:12", None), ("1", iso, None)]
+    rows = [(None, bytearray(f'{{"uuid": null, "value": {value}, "ts": "{ts}"}}'.encode()), "tick-events", 0, i,
+             dt.datetime(2024, 3, 5), 0) for i, (value, ts, _) in enumerate(payloads)]
+    base = str(tmp_path)
+    rj.backfill_ticks(spark.createDataFrame(rows, MESSAGE_SCHEMA), base)
+    repaired = rj.repair_rejects(spark, base)
+    assert {r.offset: r.reason for r in repaired.collect()} == {i: r for i, (*_, r) in enumerate(payloads) if r}
+    assert {(r.value, r.ts, r.action) for r in repaired.collect()} == \
+        {(v, dt.datetime(2024, 3, 5, 10, 11, 12), "click") for v in (12, 7, -3)}
+    tables = lambda: [sorted(r.offset for r in rj.read_latest_load(spark, f"{base}/{t}").collect()) for t in ("ticks", "rejects")]
+    assert tables() == [[0, 1, 2, 12], list(range(3, 12))]
+    assert rj.repair_rejects(spark, base).isEmpty() and tables() == [[0, 1, 2, 12], list(range(3, 12))]
+
+
+@pytest.mark.parametrize("table_set", ["sf001", "odd"])
+def test_repaired_records_were_rejected(spark, request, table_set):
+    folder = request.getfixturevalue(table_set)
+    found = rj.kafka_reject_repair(spark, folder)
+    reasons = {(r.topic, r.partition, r.offset): r.reason for r in rj.kafka_tick_rejects(spark, folder).collect()}
+    rows = found.collect()
+    assert all(reasons[r.topic, r.partition, r.offset] == r.reason in ("bad_value", "bad_ts") for r in rows)
+    assert rows or table_set == "odd"
