@@ -17,11 +17,15 @@ TOP_HEAVY = 20
 
 def approx_distinct_ids_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Per hour: exact distinct rows and an HLL++ estimate of distinct uuids
-    (relative standard deviation 1%, so nearly all hours fall within 3%)."""
-    ticks = read_ticks(spark, folder).select("seq", "uuid", "ts")
-    return ticks.groupBy(floor_to(F.col("ts"), HOUR).alias("hour")).agg(
-        F.count_distinct("seq").alias("rows"),
-        F.approx_count_distinct("uuid", DISTINCT_RSD).alias("approx_ids"))
+    (relative standard deviation 1%, so nearly all hours fall within 3%).
+
+    The two are counted apart: beside an exact distinct count, Spark would hold a sketch for every
+    ``seq`` instead of one for every hour.
+    """
+    ticks = read_ticks(spark, folder).select(floor_to(F.col("ts"), HOUR).alias("hour"), "seq", "uuid")
+    rows = ticks.groupBy("hour").agg(F.count_distinct("seq").alias("rows")).alias("r")
+    ids = ticks.groupBy("hour").agg(F.approx_count_distinct("uuid", DISTINCT_RSD).alias("approx_ids")).alias("i")
+    return rows.join(ids, F.col("r.hour").eqNullSafe(F.col("i.hour"))).select("r.hour", "rows", "approx_ids")
 
 
 def approx_heavy_ids(spark: SparkSession, folder: str, top: int = TOP_HEAVY) -> DataFrame:

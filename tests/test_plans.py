@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from eventflow.plans import approx_jobs
 from eventflow.plans import count_window_jobs as cw
 from eventflow.plans import dedup_jobs as dj
 
@@ -31,3 +32,10 @@ def test_single_pass_plans(spark, sf001, job):
 def test_chained_scan_plans_stay_in_the_jvm(spark, sf001, job):
     plan = executed_plan(job(spark, sf001))
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_hourly_sketches_are_held_per_hour(spark, sf001):
+    """No aggregate keeps a sketch of ids for each tick."""
+    plan = executed_plan(approx_jobs.approx_distinct_ids_hourly(spark, sf001))
+    keys = re.findall(r"Aggregate\(keys=\[([^\]]*)\], functions=\[[^\]]*approx_count_distinct", plan)
+    assert keys and not any("seq" in k for k in keys), keys
