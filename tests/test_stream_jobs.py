@@ -40,6 +40,20 @@ def compare(df, folder, sql):
     assert_same_rows(df.toPandas(), duck(folder).execute(sql).df())
 
 
+@pytest.mark.parametrize("job,sql", [c for c in TICK_CASES if c[0] in (
+    sj.ticks_occurrence_count_stream,)],
+    ids=lambda x: getattr(x, "__name__", ""))
+def test_size_of_micro_batches_is_bounded(spark, tiny, tmp_path, job, sql):
+    """A backlog of files is judged in several micro-batches, with the same result."""
+    source = split_table(os.path.join(tiny, "ticks.parquet"), str(tmp_path / "in"), 3)
+    spark.conf.set("eventflow.batchBytes", "1000")  # less than a file
+    try:
+        compare(job(spark, tiny, source=source, out_dir=str(tmp_path / "run")), tiny, sql)
+    finally:
+        spark.conf.unset("eventflow.batchBytes")
+    assert len(list((tmp_path / "run" / "judged").glob("batch=*"))) == 3
+
+
 @pytest.mark.parametrize("job,sql", TICK_CASES, ids=[c[0].__name__ for c in TICK_CASES])
 @pytest.mark.parametrize("table_set", ["sf001", "odd"])
 def test_one_run(spark, request, table_set, job, sql):
