@@ -41,7 +41,8 @@ def compare(df, folder, sql):
 
 
 @pytest.mark.parametrize("job,sql", [c for c in TICK_CASES if c[0] in (
-    sj.ticks_occurrence_count_stream, sj.ticks_shared_ttl_dedup_stream, sj.tick_count_window_sums_stream,)],
+    sj.ticks_occurrence_count_stream, sj.ticks_shared_ttl_dedup_stream, sj.tick_count_window_sums_stream,
+    sj.click_impression_dedup_stream)],
     ids=lambda x: getattr(x, "__name__", ""))
 def test_size_of_micro_batches_is_bounded(spark, tiny, tmp_path, job, sql):
     """A backlog of files is judged in several micro-batches, with the same result."""
