@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -125,34 +126,41 @@ class Vocabulary:
         base, check, piece = self.trie.base, self.trie.check, self.trie.piece
         scores, n = self.scores, len(text)
         unknown = self.unknown
-        best = [-np.inf] * n + [-np.inf]
+        worst = -np.inf
+        best = [worst] * (n + 1)
         best[0] = 0.0
-        back: list[tuple[int, int]] = [(0, -1)] * (n + 1)
+        starts, ends = [0] * (n + 1), [-1] * (n + 1)  # of the last piece on the best path to each place, and its id
         for start in range(n):
             here = best[start]
-            if here == -np.inf:
+            if here == worst:
                 continue
-            lead = text[start]
-            character = start + (1 if lead < 0x80 else 2 if lead < 0xE0 else 3 if lead < 0xF0 else 4)
-            node, covered = 0, False
+            node = 0
             for end in range(start, n):
                 child = base[node] + text[end] + 1
                 if check[child] != node:
                     break
                 node = child
-                found = piece[node]
+                found = piece[child]
                 if found >= 0:
-                    covered = covered or end + 1 == character
-                    if here + scores[found] > best[end + 1]:
-                        best[end + 1] = here + scores[found]
-                        back[end + 1] = (start, found)
-            if not covered and here + unknown > best[character]:
+                    score = here + scores[found]
+                    if score > best[end + 1]:
+                        best[end + 1] = score
+                        starts[end + 1] = start
+                        ends[end + 1] = found
+            lead = text[start]
+            character = start + (1 if lead < 0x80 else 2 if lead < 0xE0 else 3 if lead < 0xF0 else 4)
+            # Never so where a piece covers the character, since every piece scores more.
+            if here + unknown > best[character]:
                 best[character] = here + unknown
-                back[character] = (start, -1)
+                starts[character] = start
+                ends[character] = -1
         ids: list[int] = []
         while n:
-            start, found = back[n]
-            ids += [found] if found >= 0 else [self.byte_ids[b] for b in reversed(text[start:n])]
+            start, found = starts[n], ends[n]
+            if found >= 0:
+                ids.append(found)
+            else:
+                ids += [self.byte_ids[b] for b in reversed(text[start:n])]
             n = start
         return ids[::-1]
 
@@ -169,7 +177,7 @@ class Vocabulary:
             for i, chunk in enumerate(chunks):
                 if parts[i] is None:
                     if (ids := self.known.get(chunk)) is None:
-                        ids = np.array(self.best_path(chunk.replace(b" ", MARKER)), np.int32).tobytes()
+                        ids = array("i", self.best_path(chunk.replace(b" ", MARKER))).tobytes()
                         self.known[chunk] = ids
                     parts[i] = ids
         return np.frombuffer(b"".join(parts), np.int32)
