@@ -4,11 +4,17 @@ A tiny slice size forces every key with more than a handful of rows through the
 path, so the repair of each slice's first rows is exercised on real data.
 """
 
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from eventflow.plans import dedup_jobs as d
+from eventflow.plans import stream_jobs as sj
 from eventflow.sources.tables import TICK_COLUMNS, read_ticks
 from tests.conftest import check_against_sql
+from tests.test_late_rows import split_newest_first
+from tests.test_stream_jobs import TICK_CASES, compare
 
 SMALL = 7
 
@@ -124,3 +130,35 @@ def test_threshold_from_session_setting(spark, sf001):
         assert sliced.where("_hot").count() > 0
     finally:
         spark.conf.unset("eventflow.hotKeyRows")
+
+
+@pytest.fixture
+def small_slices(spark):
+    """Streams cut keys into slices of a few rows; small partitions are not merged."""
+    conf = {"eventflow.hotKeyRows": "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in conf.items():
+        spark.conf.set(name, value)
+    yield
+    for name in conf:
+        spark.conf.unset(name)
+
+
+@pytest.mark.parametrize("job,key", [
+    (sj.ticks_shared_ttl_dedup_stream, ["uuid"]),
+], ids=lambda x: getattr(x, "__name__", ""))
+def test_many_tasks_judge_a_busy_key_of_a_stream(spark, tiny, tmp_path, small_slices, job, key):
+    """Each task writes a file of the rows it judged."""
+    compare(job(spark, tiny, out_dir=str(tmp_path)), tiny, dict(TICK_CASES)[job])
+    judged = spark.read.parquet(f"{tmp_path}/judged/*/*/rows").where("uuid is not null").select(*key, F.input_file_name().alias("file"))
+    busiest = judged.groupBy(*key).agg(F.count("*").alias("n"), F.count_distinct("file").alias("files")) \
+        .orderBy(F.desc("n")).first()
+    assert busiest.n > 100 and busiest.files > 2
+
+
+RULES = [sj.ticks_fixed_ttl_dedup_stream, sj.ticks_occurrence_count_stream, sj.tick_count_window_sums_stream]
+
+
+@pytest.mark.parametrize("job", RULES, ids=[job.__name__ for job in RULES])
+def test_sliced_keys_match_in_streams_with_late_files(spark, tiny, tmp_path, small_slices, job):
+    source = split_newest_first(os.path.join(tiny, "ticks.parquet"), str(tmp_path / "in"), 2)
+    compare(job(spark, tiny, source=source, out_dir=str(tmp_path / "run"), max_files=1), tiny, dict(TICK_CASES)[job])
