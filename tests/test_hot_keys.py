@@ -146,6 +146,7 @@ def small_slices(spark):
 @pytest.mark.parametrize("job,key", [
     (sj.ticks_shared_ttl_dedup_stream, ["uuid"]),
     (sj.tick_count_window_sums_stream, ["uuid"]),
+    (sj.click_impression_dedup_stream, ["uuid", "action"]),
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_many_tasks_judge_a_busy_key_of_a_stream(spark, tiny, tmp_path, small_slices, job, key):
     """Each task writes a file of the rows it judged."""
