@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from eventflow.operators import scan
 from eventflow.plans import dedup_jobs as d
 from eventflow.plans import stream_jobs as sj
 from eventflow.sources.tables import TICK_COLUMNS, read_ticks
@@ -157,6 +158,19 @@ def test_many_tasks_judge_a_busy_key_of_a_stream(spark, tiny, tmp_path, small_sl
     assert busiest.n > 100 and busiest.files > 2
 
 
+@pytest.mark.parametrize("job", [sj.tick_count_window_sums_stream, sj.click_view_count_join_stream],
+                         ids=lambda job: job.__name__)
+def test_more_rows_of_a_stream_take_more_tasks(spark, tiny, tmp_path, monkeypatch, job):
+    """A session has few shuffle partitions; the rows of a task must not grow with the input."""
+    monkeypatch.setattr(scan, "TASK_ROWS", 20)
+    windows = job(spark, tiny, out_dir=str(tmp_path))
+    judged = spark.read.parquet(f"{tmp_path}/judged/*/*/rows").where("uuid is not null")
+    few = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert judged.select(F.input_file_name()).distinct().count() > few
+    assert windows.rdd.getNumPartitions() > few
+    compare(windows, tiny, dict(TICK_CASES)[job])
+
+
 RULES = [sj.ticks_fixed_ttl_dedup_stream, sj.ticks_occurrence_count_stream, sj.tick_count_window_sums_stream]
 
 
