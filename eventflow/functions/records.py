visitor_latest_tick_stream: parse each record once

Symptom: Keeping every visitor's latest tick took 4569 CPU seconds per GB of records, nearly all of it in reading JSON.
Evidence: The stage that parses and merges 245,000 records used 77 s of JVM CPU. The filter on valid records moved below the parsing and repeated it, each check parsed the JSON again, and a time was cut into seven parts by as many regular expressions.
Fix: Parsed JSON is a column of its own that all checks read, a time is read by a cast once its form is checked, and the micro-batch picks the valid records after they are parsed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1741 -> 533 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.43 GB, longest task 113 -> 23 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 9188 -> 1938 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 2.57 GB, longest task 308 -> 47 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 1 GB of input CPU 1780 -> 541 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.43 GB, longest task 116 -> 24 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -16,7 +16,7 @@ REJECT_REASONS = ("null_value", "bad_utf8", "bad_json", "bad_uuid", "bad_value",
 
 DEFAULT_ACTION = "click"
 UUID_PATTERN = "^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\\z"
-TS_PATTERN = "^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})(\\.[0-9]{1,6})?\\z"
+TS_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?\\z"
 JSON_SPACE = "[ \\t\\n\\r]*"
 # Faults with one clear reading: an integer in quotes, and a date-time with the day first.
 QUOTED_INTEGER = "^-?(0|[1-9][0-9]*)\\z"
@@ -38,12 +38,20 @@ def _field(doc: Column, name: str) -> Column:
     return F.variant_get(doc, f"$.{name}", "variant")
 
 
-def parse_tick_record(raw: Column, mend: bool = False) -> Column:
+def tick_document(raw: Column) -> Column:
+    """The JSON in a record as a variant; null if it is none."""
+    return F.try_parse_json(raw.cast("string"))
+
+
+def parse_tick_record(raw: Column, mend: bool = False, doc: Column | None = None) -> Column:
     """Struct of ``reason`` (null when valid, else the first failing check) and the tick
     fields ``uuid`` (lower case), ``value``, ``ts`` and ``action``. With ``mend``, a value in
-    quotes is read as the integer it holds, and ``dd/MM/yyyy HH:mm:ss`` as a date-time."""
+    quotes is read as the integer it holds, and ``dd/MM/yyyy HH:mm:ss`` as a date-time.
+
+    The checks look at the parsed JSON many times. ``doc`` can name a column that holds it (see
+    ``tick_document``), so that a record is parsed once."""
     text = raw.cast("string")
-    doc = F.try_parse_json(text)
+    doc = tick_document(raw) if doc is None else doc
     one_object = (_type_of(doc).startswith("OBJECT<")
                   & text.rlike("^" + JSON_SPACE + "\\{")
                   & text.rlike("\\}" + JSON_SPACE + "\\z")
@@ -70,14 +78,8 @@ def parse_tick_record(raw: Column, mend: bool = False) -> Column:
     ts_s = F.try_variant_get(ts_v, "$", "string")
     if mend:
         ts_s = F.regexp_replace(ts_s, DAY_FIRST, "$3-$2-$1T$4")
-    parts = [F.regexp_extract(ts_s, TS_PATTERN, i) for i in range(1, 8)]
-    whole = [p.try_cast("int") for p in parts[:6]]
-    seconds = parts[5].try_cast("decimal(8,6)") + F.coalesce(
-        F.concat(F.lit("0"), F.nullif(parts[6], F.lit(""))).try_cast("decimal(8,6)"),
-        F.lit(0).cast("decimal(8,6)"))
     shaped = (_type_of(ts_v) == "STRING") & ts_s.rlike(TS_PATTERN)
-    ts = F.when(shaped & (whole[5] < 60), F.try_make_timestamp_ntz(
-        whole[0], whole[1], whole[2], whole[3], whole[4], seconds))
+    ts = F.when(shaped, ts_s.try_cast("timestamp_ntz"))
     ts_ok = ts.isNotNull()
 
     action_v = _field(doc, "action")

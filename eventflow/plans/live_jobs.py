@@ -134,24 +134,26 @@ def keep_latest_ticks(records: DataFrame, base: str, **run) -> DataFrame:
     parsed = parsed_ticks(records)
     run_stream(spark, rejected_ticks(parsed), f"{base}/quarantine", f"{base}/quarantine_checkpoint",
                stop_after_batches=run.get("stop_after_batches"))
-    ticks = valid_ticks(parsed).where("uuid is not null").select(
-        "uuid", F.col("ts").alias("first_ts"), F.struct("ts", "partition", "offset", "action", "value").alias("last"),
-        F.lit(1).cast("bigint").alias("records"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if commits.attempt_of(spark, visitors, batch_id):
             return
+        ticks = valid_ticks(batch).where("uuid is not null").select(
+            "uuid", F.col("ts").alias("first_ts"), F.struct("ts", "partition", "offset", "action", "value").alias("last"),
+            F.lit(1).cast("bigint").alias("records"))
         # The parts before this one that its own part takes in.
         since = (batch_id + 1) & batch_id
         earlier = [b for b in parts_up_to(batch_id - 1) if b >= since]
         if earlier:
-            stored = spark.read.schema(batch.schema).parquet(*[commits.attempt_of(spark, visitors, b) for b in earlier])
-            batch = batch.unionByName(stored)
+            stored = spark.read.schema(ticks.schema).parquet(*[commits.attempt_of(spark, visitors, b) for b in earlier])
+            ticks = ticks.unionByName(stored)
         attempt = commits.new_attempt(visitors, batch_id)
-        merge_visitors(batch).sortWithinPartitions("uuid").write.parquet(attempt)
+        merge_visitors(ticks).sortWithinPartitions("uuid").write.parquet(attempt)
         commits.commit(spark, visitors, batch_id, attempt)
 
-    run_batches(ticks, store, checkpoint=f"{base}/checkpoint", **run)
+    # Records are picked in the batch function, where they are parsed already. A filter in the stream itself would
+    # move below the parsing and repeat it.
+    run_batches(parsed.drop("key", "value"), store, checkpoint=f"{base}/checkpoint", **run)
     return read_visitors(spark, visitors)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.functions.records import decode_utf8, parse_tick_record
+from eventflow.functions.records import decode_utf8, parse_tick_record, tick_document
 from eventflow.operators.dedup import flag_sliding
 from eventflow.operators.scan import scan, slice_keys
 from eventflow.session import run_dir
@@ -95,7 +95,8 @@ QUALIFY value IS NULL OR coalesce(timestamp >= lag(timestamp) OVER (
 def parsed_ticks(messages: DataFrame) -> DataFrame:
     """Tick-topic records with ``_t``: the validation reason and the parsed tick fields."""
     return (messages.where(F.col("topic") == TICK_TOPIC)
-            .withColumn("_t", parse_tick_record(F.col("value"))))
+            .withColumn("_doc", tick_document(F.col("value")))
+            .withColumn("_t", parse_tick_record(F.col("value"), doc=F.col("_doc"))).drop("_doc"))
 
 
 def valid_ticks(parsed: DataFrame) -> DataFrame:

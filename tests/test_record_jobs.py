@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from eventflow.functions.records import parse_tick_record
 from eventflow.plans import record_jobs as rj
 from eventflow.sources.tables import MESSAGE_SCHEMA
 from tests.conftest import check_against_sql, duck
@@ -101,13 +102,27 @@ def test_crafted_payloads(spark):
         None: "null_value",
     }
     from pyspark.sql import functions as F
-    from eventflow.functions.records import parse_tick_record
     df = spark.createDataFrame([(k,) for k in cases], "value binary")
     got = {bytes(r.value) if r.value is not None else None: r.reason
            for r in df.select("value", parse_tick_record(F.col("value"))["reason"].alias("reason")).collect()}
     assert got == cases
 
 
+def test_times_of_tick_records(spark):
+    """The payloads are made up for the test."""
+    times = {"0000-01-01T00:00:00": "0000-01-01 00:00:00", "9999-12-31T23:59:59.999999": "9999-12-31 23:59:59.999999",
+             "2024-02-29T01:02:03.5": "2024-02-29 01:02:03.5", "2023-02-29T01:02:03": None, "2024-03-04T24:00:00": None,
+             "2024-03-04T23:59:60": None, "2024-03-04 01:02:03": None, "2024-03-04T01:02:03Z": None, "2024-03-04": None}
+    records = spark.createDataFrame([(t, bytearray(f'{{"value": 1, "ts": "{t}"}}'.encode())) for t in times], "time string, value binary")
+    parsed = records.select("time", parse_tick_record(F.col("value"))["ts"].cast("string").alias("ts"))
+    assert {r.time: r.ts for r in parsed.collect()} == times
+
+
+def test_a_record_is_parsed_once(spark):
+    parsed = rj.parsed_ticks(spark.createDataFrame([], MESSAGE_SCHEMA)).select("_t")
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
 @pytest.mark.parametrize("table_set", ["sf001", "odd"])
 def test_decode_matches_python(spark, request, table_set):
     folder = request.getfixturevalue(table_set)
@@ -147,7 +162,6 @@ def test_values_that_end_in_a_line_feed_are_rejected(spark):
     records = [f'{{"uuid": "{uuid}\\n", "value": 1, "ts": "2024-03-04T00:00:00"}}',
                f'{{"uuid": "{uuid}", "value": 1, "ts": "2024-03-04T00:00:00\\n"}}',
                f'{{"uuid": "{uuid}", "value": 1, "ts": "2024-03-04T00:00:00"}}']
-    from eventflow.functions.records import parse_tick_record
 
     rows = spark.createDataFrame([(i, bytearray(r.encode())) for i, r in enumerate(records)], "i int, value binary") \
         .select("i", parse_tick_record(F.col("value"))["reason"].alias("reason")).collect()
