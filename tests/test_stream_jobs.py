@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from eventflow.plans import stream_jobs as sj
+from eventflow.sources.tables import TICK_SCHEMA
+from eventflow.streaming.ledger import Attempt, Ledger
 from tests.conftest import assert_same_rows, duck
 
 TICK_CASES = [
@@ -186,3 +188,23 @@ def test_consumer_groups_resume_from_their_own_offsets(spark, sf001, tmp_path):
     assert run("a") == first.count()
     later.repartition(2).write.mode("append").parquet(source)
     assert run("a") == run("b") == messages.count()
+
+
+@pytest.mark.parametrize("job", [sj.tick_count_window_sums_stream], ids=lambda job: job.__name__)
+def test_count_windows_store_only_what_they_need_of_a_tick(spark, tiny, tmp_path, job):
+    job(spark, tiny, out_dir=str(tmp_path))
+    assert not {"producer", "action"} & set(spark.read.parquet(f"{tmp_path}/judged/*/*/rows").columns)
+
+
+def test_size_of_a_ledger_is_known_without_reading_it(spark, tiny, tmp_path, monkeypatch):
+    source = split_table(os.path.join(tiny, "ticks.parquet"), str(tmp_path / "in"), 2)
+    sj.tick_count_window_sums_stream(spark, tiny, source=source, out_dir=str(tmp_path / "run"), max_files=1)
+    ledger = Ledger(spark, str(tmp_path / "run/judged"), TICK_SCHEMA, sj.WINDOWS)
+    rows = ledger.rows().count()
+    with monkeypatch.context() as patch:
+        patch.setattr(Ledger, "read", None)
+        assert rows <= ledger.size() <= 1.1 * rows
+    # Folders of earlier versions don't name the number of rows; then the stored ones are counted.
+    ledger.attempts = [Attempt(a.path, a.newest, a.again) for a in ledger.attempts]
+    assert ledger.size() == rows
+    assert Attempt.of("judged/batch=0/attempt=a1-12-new") == Attempt("judged/batch=0/attempt=a1-12-new", 12, False)
