@@ -185,7 +185,8 @@ def click_view_count_join_stream(spark: SparkSession, folder: str, source=None,
     stream."""
     both = (_tick_stream(spark, folder, source, max_files)
             .where(F.col("uuid").isNotNull() & F.col("action").isin("click", "view"))
-            .withColumn("side", F.when(F.col("action") == "click", LEFT).otherwise(RIGHT)))
+            .withColumn("side", F.when(F.col("action") == "click", LEFT).otherwise(RIGHT))
+            .select(*WINDOW_COLUMNS, "side"))
     pairs = judged_rows(both, WINDOWS, out_dir or run_dir(spark, "click_view_count_join_stream"),
                         read=lambda ledger: window_pairs(ledger, "uuid", 2, ["seq", "ts", "value"]),
                         stop_after_batches=stop_after_batches)

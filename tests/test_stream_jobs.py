@@ -190,7 +190,7 @@ def test_consumer_groups_resume_from_their_own_offsets(spark, sf001, tmp_path):
     assert run("a") == run("b") == messages.count()
 
 
-@pytest.mark.parametrize("job", [sj.tick_count_window_sums_stream], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [sj.tick_count_window_sums_stream, sj.click_view_count_join_stream], ids=lambda job: job.__name__)
 def test_count_windows_store_only_what_they_need_of_a_tick(spark, tiny, tmp_path, job):
     job(spark, tiny, out_dir=str(tmp_path))
     assert not {"producer", "action"} & set(spark.read.parquet(f"{tmp_path}/judged/*/*/rows").columns)
